@@ -104,3 +104,76 @@ def export_graph_parquet(spark: SparkSession, tables_dir: str, out_dir: str | No
     target = out_dir or new_output_dir(spark, "job-graph")
     v, e2 = sinks.write_graph_parquet(graph.graph_vertices(e), e, target)
     return graph.graph_table(v, e2)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used
+# to test the jobs above; each states its result without any iteration
+# strategy of its own.
+_SIMPLE_JOB_EDGES = "e AS (SELECT DISTINCT src, dst FROM job_edges WHERE dst IS NOT NULL AND src <> dst)"
+_JOB_CLOSURE_CTE = "c(src, dst) AS (SELECT src, dst FROM e UNION SELECT c.src, e.dst FROM c JOIN e ON c.dst = e.src)"
+
+JOB_GRAPH_CLOSURE = f"WITH RECURSIVE {_SIMPLE_JOB_EDGES}, {_JOB_CLOSURE_CTE} SELECT src, dst FROM c"
+
+JOB_GRAPH_REDUNDANT_EDGES = f"""
+WITH RECURSIVE {_SIMPLE_JOB_EDGES}, {_JOB_CLOSURE_CTE},
+longer AS (SELECT DISTINCT e.src, c.dst FROM e JOIN c ON e.dst = c.src)
+SELECT e.src, e.dst FROM e SEMI JOIN longer ON e.src = longer.src AND e.dst = longer.dst
+"""
+
+JOB_GRAPH_REDUCTION = f"""
+WITH RECURSIVE {_SIMPLE_JOB_EDGES}, {_JOB_CLOSURE_CTE},
+longer AS (SELECT DISTINCT e.src, c.dst FROM e JOIN c ON e.dst = c.src)
+SELECT e.src, e.dst FROM e ANTI JOIN longer ON e.src = longer.src AND e.dst = longer.dst
+"""
+
+_JOB_LEVELS_CTE = """v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+lv(id, level) AS (
+  SELECT id, 0 FROM v WHERE id NOT IN (SELECT dst FROM e)
+  UNION SELECT e.dst, lv.level + 1 FROM lv JOIN e ON e.src = lv.id
+),
+levels AS (SELECT id, CAST(max(level) AS INTEGER) AS level FROM lv GROUP BY id)"""
+
+JOB_GRAPH_LEVELS = f"WITH RECURSIVE {_SIMPLE_JOB_EDGES}, {_JOB_LEVELS_CTE} SELECT id, level FROM levels"
+
+JOB_GRAPH_LEVEL_WIDTHS = (
+    f"WITH RECURSIVE {_SIMPLE_JOB_EDGES}, {_JOB_LEVELS_CTE} "
+    "SELECT level, CAST(count(*) AS BIGINT) AS jobs FROM levels GROUP BY level"
+)
+
+JOB_GRAPH_DESCENDANT_COUNTS = f"""
+WITH RECURSIVE {_SIMPLE_JOB_EDGES}, {_JOB_CLOSURE_CTE},
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+d AS (SELECT src AS id, count(*) AS n FROM c WHERE src <> dst GROUP BY src),
+a AS (SELECT dst AS id, count(*) AS n FROM c WHERE src <> dst GROUP BY dst)
+SELECT v.id, CAST(coalesce(d.n, 0) AS BIGINT) AS descendants, CAST(coalesce(a.n, 0) AS BIGINT) AS ancestors
+FROM v LEFT JOIN d ON v.id = d.id LEFT JOIN a ON v.id = a.id
+"""
+
+JOB_GRAPH_REDUCED_DEGREES = f"""
+WITH RECURSIVE {_SIMPLE_JOB_EDGES}, {_JOB_CLOSURE_CTE},
+longer AS (SELECT DISTINCT e.src, c.dst FROM e JOIN c ON e.dst = c.src),
+r AS (SELECT e.src, e.dst FROM e ANTI JOIN longer ON e.src = longer.src AND e.dst = longer.dst),
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+i AS (SELECT dst AS id, count(*) AS n FROM r GROUP BY dst),
+o AS (SELECT src AS id, count(*) AS n FROM r GROUP BY src)
+SELECT v.id, CAST(coalesce(i.n, 0) AS BIGINT) AS in_degree, CAST(coalesce(o.n, 0) AS BIGINT) AS out_degree,
+       CAST(coalesce(i.n, 0) + coalesce(o.n, 0) AS BIGINT) AS degree
+FROM v LEFT JOIN i ON v.id = i.id LEFT JOIN o ON v.id = o.id
+"""
+
+JOB_GRAPH_DEGREE_DISTRIBUTION = f"""
+WITH {_SIMPLE_JOB_EDGES},
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+i AS (SELECT dst AS id, count(*) AS n FROM e GROUP BY dst),
+o AS (SELECT src AS id, count(*) AS n FROM e GROUP BY src),
+deg AS (SELECT v.id, coalesce(i.n, 0) AS ind, coalesce(o.n, 0) AS outd FROM v LEFT JOIN i ON v.id = i.id LEFT JOIN o ON v.id = o.id)
+SELECT 'out' AS direction, CAST(outd AS BIGINT) AS degree, CAST(count(*) AS BIGINT) AS vertices FROM deg GROUP BY outd
+UNION ALL
+SELECT 'in', CAST(ind AS BIGINT), CAST(count(*) AS BIGINT) FROM deg GROUP BY ind
+"""
+
+JOB_GRAPH_HUB_DISTANCES = f"""
+WITH RECURSIVE {_SIMPLE_JOB_EDGES},
+b(id, d) AS (SELECT dst, 1 FROM e WHERE src = 1 UNION SELECT e.dst, b.d + 1 FROM b JOIN e ON e.src = b.id)
+SELECT id, CAST(min(d) AS INTEGER) AS distance FROM b WHERE id <> 1 GROUP BY id
+"""
