@@ -21,8 +21,10 @@ CONF_VARIABLE = r"(?iU)spark\.conf\.set\(\"([^\"]*var[^\"]*)\"," + WS + r"*f'([^
 
 # An assignment: a run of word characters (Unicode letters, digits, '_'),
 # '=' with optional white space around it, then a value up to ';' or a
-# newline.
-ASSIGNMENT = r"(?U)([\p{L}\p{N}_]+)" + WS + r"*=" + WS + r"*([^;\n]+)"
+# newline. A match never starts inside a word (the previous match always
+# ends at ';', a newline or the end), so the name is anchored at a word start
+# and taken whole; this keeps the scan linear in the text length.
+ASSIGNMENT = r"(?U)(?<![\p{L}\p{N}_])([\p{L}\p{N}_]++)" + WS + r"*=" + WS + r"*([^;\n]+)"
 
 # Block separators: a cell marker, or a newline directly followed by '--'.
 BLOCK_SEPARATOR = r"# COMMAND ----------|\n--"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lineagewave.operators.extract import target_expression
 from lineagewave.operators.variables import scan_notebooks, substitute_refs
+from lineagewave.session import cut
 
 # Markers of direct file reads, matched anywhere in a token, case-sensitively.
 PATH_MARKERS = ("parquet.", "delta.")
@@ -76,7 +77,7 @@ def upstream_objects(
 ) -> DataFrame:
     """Everything each notebook reads, from its source text."""
     k = keys or ["path"]
-    srefs = substitute_refs(scan_notebooks(notebooks, seeds=seeds, trim=trim), k)
+    srefs = cut(substitute_refs(scan_notebooks(notebooks, seeds=seeds, trim=trim), k))
     return upstream_objects_from_refs(srefs, catalog, case_sensitive, markers, k)
 
 
@@ -99,7 +100,9 @@ def dependency_edges(
     """
     nb = notebooks.withColumn("target", target_expression(rules, F.col("path")))
     keys = ["path", "target"]
-    srefs = substitute_refs(scan_notebooks(nb, seeds=seeds, trim=trim), keys)
+    # The scan feeds both the catalog join and the path filter; cutting it
+    # once keeps the text from being scanned twice.
+    srefs = cut(substitute_refs(scan_notebooks(nb, seeds=seeds, trim=trim), keys))
     ups = upstream_objects_from_refs(srefs, catalog, case_sensitive, markers, keys)
     cols = [F.col("upstream").alias("src"), F.col("target").alias("dst")]
     if with_path:
