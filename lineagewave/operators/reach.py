@@ -163,23 +163,25 @@ def peel_levels(edges: DataFrame, vertices: DataFrame | None = None, max_rounds:
 def cyclic_core(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Edges among vertices that may lie on a cycle.
 
-    Peels roots and then sinks; what neither peel removes lies on a cycle or
-    on a path between cycles. Any cycle of ``edges`` lies wholly inside the
-    returned edges, which are usually far fewer than the input.
+    Every round keeps only the edges whose source has an incoming edge and
+    whose target has an outgoing edge among the edges kept so far, so roots
+    and sinks are trimmed from both ends at once and a chain shrinks by two
+    vertices per round. A vertex on a cycle always keeps both, so every cycle
+    lies wholly inside the returned edges, which are usually far fewer than
+    the input. The loop stops when a round removes nothing.
     """
-    _, rest_fwd = peel_levels(edges, max_rounds=max_rounds)
-    rest_fwd = cut(rest_fwd)
-    e1 = edges.join(rest_fwd.select(F.col("id").alias("src")), "src", "left_semi").join(
-        rest_fwd.select(F.col("id").alias("dst")), "dst", "left_semi"
-    )
-    rev = e1.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    _, rest_bwd = peel_levels(rev, max_rounds=max_rounds)
-    rest_bwd = cut(rest_bwd)
-    return cut(
-        e1.join(rest_bwd.select(F.col("id").alias("src")), "src", "left_semi")
-        .join(rest_bwd.select(F.col("id").alias("dst")), "dst", "left_semi")
-        .select("src", "dst")
-    )
+    e, n = cut_counted(edges.select("src", "dst"), "core")
+    k = 0
+    while n:
+        k += 1
+        _check_rounds(k, max_rounds, "cycle trimming")
+        has_in = e.select(F.col("dst").alias("src")).distinct()
+        has_out = e.select(F.col("src").alias("dst")).distinct()
+        kept, m = cut_counted(e.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi").select("src", "dst"), "core")
+        if m == n:
+            break
+        e, n = kept, m
+    return e
 
 
 def cycle_nodes(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
