@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineagewave.operators.graph import graph_vertices
-from lineagewave.session import cut, cut_counted
+from lineagewave.session import cut, cut_counted, cut_observed
 
 
 class CyclicGraphError(ValueError):
@@ -127,32 +127,45 @@ def reachable_from(edges: DataFrame, roots: DataFrame, max_rounds: int | None =
 def peel_levels(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Longest-path level of every vertex by peeling roots (Kahn layers).
 
-    Level 0 holds the vertices without incoming edges. A vertex joins layer
-    ``k`` when one of its predecessors is in layer ``k - 1`` and none is
-    still unassigned; that is one more than the greatest level among its
-    predecessors. Returns ``(levels, rest)``: ``levels`` is ``(id, level)``
-    for every vertex that could be peeled; ``rest`` holds the vertices that
-    never become ready, which is empty exactly when the graph is acyclic (it
-    holds every vertex on or downstream of a cycle).
+    Level 0 holds the vertices without incoming edges. Every edge carries
+    its target's in-degree; each round counts the edges arriving from the
+    last layer and subtracts them in a small table of vertices that have
+    been reached but still wait for a predecessor. A vertex whose count
+    reaches zero joins the next layer, one more than the greatest level
+    among its predecessors. A round is one checkpoint of that table, with
+    the size of the new layer observed in the same job.
+
+    Returns ``(levels, rest)``: ``levels`` is ``(id, level)`` for every
+    vertex that could be peeled; ``rest`` holds the vertices that never
+    become ready, which is empty exactly when the graph is acyclic (it holds
+    every vertex on or downstream of a cycle).
     """
     e = cut(edges.select("src", "dst"))
     v = cut((vertices if vertices is not None else graph_vertices(e)).select("id").distinct())
+    indegree = e.groupBy("dst").agg(F.count(F.lit(1)).alias("ind"))
+    e_ind = cut(e.join(indegree, "dst").select("src", "dst", "ind"))
     layer, n = cut_counted(v.join(e.select(F.col("dst").alias("id")), "id", "left_anti").withColumn("level", F.lit(0)), "peel")
     layers = [layer]
+    waiting = None
     k = 0
     while n:
         k += 1
         _check_rounds(k, max_rounds, "level peeling")
-        assigned = _union_all([x.select(F.col("id").alias("src")) for x in layers])
-        touched = (
-            e.join(layer.select(F.col("id").alias("src")), "src", "left_semi").select(F.col("dst").alias("id")).distinct()
+        arrivals = (
+            e_ind.join(layer.select(F.col("id").alias("src")), "src", "left_semi")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.count(F.lit(1)).alias("cnt"), F.max("ind").alias("ind"))
         )
-        blocked = (
-            e.join(touched.select(F.col("id").alias("dst")), "dst", "left_semi")
-            .join(assigned, "src", "left_anti")
-            .select(F.col("dst").alias("id"))
-        )
-        layer, n = cut_counted(touched.join(blocked, "id", "left_anti").withColumn("level", F.lit(k)), "peel")
+        if waiting is None:
+            counts = arrivals.select("id", (F.col("ind") - F.col("cnt")).alias("remaining"))
+        else:
+            counts = waiting.join(arrivals, "id", "full").select(
+                "id", (F.coalesce(F.col("remaining"), F.col("ind")) - F.coalesce(F.col("cnt"), F.lit(0))).alias("remaining")
+            )
+        counts, seen = cut_observed(counts, "peel", ready=F.coalesce(F.sum((F.col("remaining") == 0).cast("int")), F.lit(0)))
+        n = int(seen["ready"])
+        layer = counts.where(F.col("remaining") == 0).select("id", F.lit(k).alias("level"))
+        waiting = counts.where(F.col("remaining") > 0)
         if n:
             layers.append(layer)
     levels = _union_all(layers).select("id", F.col("level").cast("int"))

@@ -59,6 +59,14 @@ def cut_counted(df: DataFrame, name: str = "round") -> tuple[DataFrame, int]:
     return out, int(obs.get["rows"])
 
 
+def cut_observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` reliably and evaluate aggregate ``metrics`` in the same job."""
+    work_dir(df.sparkSession)
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+    out = df.observe(obs, *[expr.alias(key) for key, expr in metrics.items()]).checkpoint(eager=True)
+    return out, dict(obs.get)
+
+
 def cut(df: DataFrame, name: str = "round") -> DataFrame:
     """Checkpoint ``df`` reliably and return the cut frame."""
     work_dir(df.sparkSession)
