@@ -351,15 +351,18 @@ def weak_components(edges: DataFrame, vertices: DataFrame | None = None, max_rou
             .agg(F.min("nl").alias("nl"))
         )
         step = label.join(nbr, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "id",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
         jumped = step.alias("s").join(
             label.select(F.col("id").alias("lid"), F.col("label").alias("ll")), F.col("s.label") == F.col("lid"), "left"
-        ).select("id", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        new = cut(jumped)
-        changed = new.alias("n").join(label.alias("o"), "id").where(F.col("n.label") != F.col("o.label"))
-        label = new
-        if changed.isEmpty():
+        ).select("id", "old", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
+        new, seen = cut_observed(
+            jumped, "components", changed=F.coalesce(F.sum((F.col("label") != F.col("old")).cast("int")), F.lit(0))
+        )
+        label = new.select("id", "label")
+        if not int(seen["changed"]):
             break
     return label.select("id", F.col("label").alias("component"))
 
