@@ -1,0 +1,66 @@
+"""The growing set of already-found keys that semi-naive loops anti-join against.
+
+Each round of a semi-naive loop removes the keys it has seen before. While
+that set is small it is the union of the rounds' checkpoints, which the
+planner broadcasts or shuffles cheaply. Past ``bucket_rows`` rows it moves
+into a table bucketed on the keys, in a fresh folder beneath the shared work
+folder, and every later round appends to it: the anti-join then reads the
+known keys bucket by bucket with no exchange on that side, and only the new
+round's rows are shuffled. Without this, every round would re-shuffle the
+whole known set.
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lineagewave.session import new_output_dir
+
+# Known sets above this many rows live in a bucketed table.
+BUCKETED_KNOWN_ROWS = 20_000_000
+
+
+class KnownKeys:
+    def __init__(self, spark: SparkSession, keys: list[str], bucket_rows: int = BUCKETED_KNOWN_ROWS):
+        self.spark = spark
+        self.keys = keys
+        self.bucket_rows = bucket_rows
+        self.pieces: list[DataFrame] = []
+        self.rows = 0
+        self.table: str | None = None
+
+    def _write(self, df: DataFrame, mode: str) -> None:
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.select(*self.keys).write.mode(mode).bucketBy(buckets, *self.keys).option("path", self.location).saveAsTable(
+            self.table
+        )
+
+    def add(self, df: DataFrame, rows: int) -> None:
+        """Record a round's keys (``rows`` is its observed size)."""
+        if not rows:
+            return
+        self.rows += rows
+        if self.table is not None:
+            self._write(df, "append")
+            return
+        self.pieces.append(df.select(*self.keys))
+        if self.rows > self.bucket_rows:
+            self.table = f"lineagewave_known_{uuid.uuid4().hex[:16]}"
+            self.location = new_output_dir(self.spark, "known")
+            self._write(reduce(lambda a, b: a.unionByName(b), self.pieces), "errorifexists")
+            self.pieces = []
+
+    def frame(self) -> DataFrame:
+        """All keys recorded so far."""
+        if self.table is not None:
+            return self.spark.table(self.table)
+        return reduce(lambda a, b: a.unionByName(b), self.pieces)
+
+    def close(self) -> None:
+        """Drop the bucketed table's catalog entry (its files stay in the work folder)."""
+        if self.table is not None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+            self.table = None

@@ -64,9 +64,18 @@ def gexf_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         F.xxhash64(F.col("src"), F.col("dst")).alias("key"),
         F.concat(
             F.lit('      <edge id="'),
-            # src and dst identify a simple-graph edge, so their escaped pair
-            # is a unique edge id.
-            xml_attr(F.concat(F.col("src").cast("string"), F.lit("->"), F.col("dst").cast("string"))),
+            # src and dst identify a simple-graph edge; prefixing the length of
+            # src makes "<len>:<src>-><dst>" a unique edge id even when ids
+            # themselves contain "->".
+            xml_attr(
+                F.concat(
+                    F.length(F.col("src").cast("string")).cast("string"),
+                    F.lit(":"),
+                    F.col("src").cast("string"),
+                    F.lit("->"),
+                    F.col("dst").cast("string"),
+                )
+            ),
             F.lit('" source="'),
             xml_attr(F.col("src")),
             F.lit('" target="'),

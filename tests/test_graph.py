@@ -86,3 +86,13 @@ def test_weak_components_and_dense_index(spark):
     assert comps == {3: 3, 4: 3, 5: 3, 10: 10, 11: 10}
     ids = graph.dense_index(graph.graph_vertices(e), "id", "vid").collect()
     assert sorted(r["vid"] for r in ids) == list(range(5))
+
+
+def test_bucketed_known_set_gives_the_same_results(spark):
+    pairs = [(1, 2), (2, 3), (3, 4), (1, 3), (1, 4), (2, 5), (5, 4), (4, 6), (1, 6), (6, 7), (3, 7)]
+    e = graph.simple_edges(edges_df(spark, pairs))
+    clo = {(r["src"], r["dst"]) for r in reach.transitive_closure(e, bucket_rows=1).collect()}
+    assert clo == closure_model(set(pairs))
+    kept = {(r["src"], r["dst"]) for r in reach.transitive_reduction(e, bucket_rows=1).collect()}
+    assert kept == reduction_model(set(pairs))
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("lineagewave_known_")]
