@@ -217,6 +217,15 @@ def schedule_slack(spark: SparkSession, d: str) -> DataFrame:
     return plan.schedule_slack(_edges(spark, d))
 
 
+def critical_path(spark: SparkSession, d: str) -> DataFrame:
+    """Tables on a longest dependency chain (no slack), with their level.
+
+    These bound the duration of a full rebuild: delaying any of them delays
+    the last wave.
+    """
+    return schedule_slack(spark, d).where(F.col("slack") == 0).select("id", "level")
+
+
 def ancestor_distances(spark: SparkSession, d: str) -> DataFrame:
     """Every ancestor of every table with the shortest number of steps to it."""
     c = reach.transitive_closure(_edges(spark, d), with_distance=True)
