@@ -27,16 +27,18 @@ def transitive_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reach.transitive_closure(job_graph(spark, tables_dir))
 
 
-def transitive_reduction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Job dependencies that no longer chain implies; fails on a cycle."""
-    return reach.transitive_reduction(job_graph(spark, tables_dir))
+def transitive_reduction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job dependencies that no longer chain implies; fails on a cycle.
 
+    The reduced edge table is written to ``out_dir`` (a fresh folder beneath
+    the shared work folder by default) and returned read back.
+    """
+    from lineagewave.session import new_output_dir
 
-def write_transitive_reduction(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the reduced job graph as a Parquet edge table and read it back."""
-    kept = transitive_reduction(spark, tables_dir)
-    kept.write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    kept = reach.transitive_reduction(job_graph(spark, tables_dir))
+    target = out_dir or new_output_dir(spark, "job-reduction")
+    kept.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def redundant_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
