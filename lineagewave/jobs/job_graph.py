@@ -179,3 +179,10 @@ WITH RECURSIVE {_SIMPLE_JOB_EDGES},
 b(id, d) AS (SELECT dst, 1 FROM e WHERE src = 1 UNION SELECT e.dst, b.d + 1 FROM b JOIN e ON e.src = b.id)
 SELECT id, CAST(min(d) AS INTEGER) AS distance FROM b WHERE id <> 1 GROUP BY id
 """
+
+JOB_GRAPH_EXPORT = f"""
+WITH {_SIMPLE_JOB_EDGES}
+SELECT 'vertex' AS kind, id AS src, CAST(NULL AS BIGINT) AS dst FROM (SELECT src AS id FROM e UNION SELECT dst FROM e)
+UNION ALL
+SELECT 'edge', src, dst FROM e
+"""

@@ -437,3 +437,11 @@ CATALOG_FULL_NAMES = (
 )
 
 NOTEBOOK_NAMES = "SELECT path, string_split(path, '/')[-1] AS name FROM notebooks"
+
+NOTEBOOK_TARGETS = """
+SELECT n.path,
+       (SELECT r.prefix || string_split(n.path, '/')[-1]
+        FROM target_rules r WHERE contains(n.path, r.needle)
+        ORDER BY r.priority LIMIT 1) AS target
+FROM notebooks n
+"""
