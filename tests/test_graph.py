@@ -96,3 +96,32 @@ def test_bucketed_known_set_gives_the_same_results(spark):
     kept = {(r["src"], r["dst"]) for r in reach.transitive_reduction(e, bucket_rows=1).collect()}
     assert kept == reduction_model(set(pairs))
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("lineagewave_known_")]
+
+
+def test_three_layer_story(spark):
+    # Three bronze tables feed two collated tables and one silver table, and
+    # both collated tables feed silver: the bronze-to-silver edges are implied.
+    bronze, collated = ["b1", "b2", "b3"], ["c1", "c2"]
+    pairs = [(b, c) for b in bronze for c in collated] + [(b, "silver") for b in bronze] + [(c, "silver") for c in collated]
+    e = graph.simple_edges(edges_df(spark, pairs, "string"))
+    kept = {(r["src"], r["dst"]) for r in reach.transitive_reduction(e).collect()}
+    assert kept == set(pairs) - {(b, "silver") for b in bronze}
+    levels = {r["id"]: r["level"] for r in reach.execution_levels(e).collect()}
+    assert levels == {"b1": 0, "b2": 0, "b3": 0, "c1": 1, "c2": 1, "silver": 2}
+
+
+def test_graph_derived_from_part_keys(spark, tables_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    part = spark.read.parquet(os.path.join(tables_root, "sf0.001", "part.parquet")).select("p_partkey")
+    divisors = F.array(*[F.lit(d) for d in (2, 3, 6, 8)])
+    raw = part.select("p_partkey", F.explode(divisors).alias("d")).select(
+        F.floor(F.col("p_partkey") / F.col("d")).cast("bigint").alias("src"), F.col("p_partkey").cast("bigint").alias("dst")
+    )
+    e = graph.simple_edges(raw)
+    assert e.count() == 781
+    assert reach.transitive_closure(e).count() == 2507
+    assert reach.transitive_reduction(e).count() == 392
+    assert reach.execution_levels(e).agg(F.max("level")).first()[0] == 8
