@@ -298,6 +298,19 @@ def approx_distinct_upstreams_by_schema(spark: SparkSession, d: str) -> DataFram
     return approx.approx_distinct_by(e, "dst_schema", "src")
 
 
+def notebook_reads_by_catalog(spark: SparkSession, d: str) -> DataFrame:
+    """Per notebook and catalog, how many distinct catalog tables it reads there.
+
+    Moving a notebook between environments means every table it reads from
+    another catalog must exist there too; this shows where each notebook's
+    reads point.
+    """
+    ups = lineage.upstream_objects(_nb(spark, d), _cat(spark, d)).where(F.col("kind") == "table")
+    return ups.groupBy("path", F.substring_index("upstream", ".", 1).alias("catalog")).agg(
+        F.countDistinct("upstream").alias("tables")
+    )
+
+
 def hardcoded_catalog_refs(spark: SparkSession, d: str) -> DataFrame:
     """Table references that spell the catalog out instead of using a parameter."""
     srefs = variables.substitute_refs(_scan(spark, d))
