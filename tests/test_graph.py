@@ -125,3 +125,26 @@ def test_graph_derived_from_part_keys(spark, tables_root):
     assert reach.transitive_closure(e).count() == 2507
     assert reach.transitive_reduction(e).count() == 392
     assert reach.execution_levels(e).agg(F.max("level")).first()[0] == 8
+
+
+@settings(max_examples=4, deadline=None)
+@given(dags)
+def test_reduction_is_idempotent_and_partitioning_free(spark, pairs):
+    e = graph.simple_edges(edges_df(spark, pairs))
+    once = reach.transitive_reduction(e)
+    twice = {(r["src"], r["dst"]) for r in reach.transitive_reduction(once).collect()}
+    kept = {(r["src"], r["dst"]) for r in once.collect()}
+    assert twice == kept
+    spread = {(r["src"], r["dst"]) for r in reach.transitive_reduction(e.repartition(7)).collect()}
+    assert spread == kept
+
+
+def test_dependency_plan_has_no_cartesian_product(spark):
+    from lineagewave.operators import lineage
+
+    # Two made-up notebooks and a one-table catalog.
+    nb = spark.createDataFrame([("/ws/a", "FROM c.s.t"), ("/ws/b", "JOIN c.s.t")], "path string, source string")
+    cat = spark.createDataFrame([("c", "s", "t")], "table_catalog string, table_schema string, table_name string")
+    rules = spark.createDataFrame([(1, "/ws/", "c.s.")], "priority int, needle string, prefix string")
+    plan = lineage.dependency_edges(nb, cat, rules)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
