@@ -305,10 +305,7 @@ def notebook_reads_by_catalog(spark: SparkSession, d: str) -> DataFrame:
     another catalog must exist there too; this shows where each notebook's
     reads point.
     """
-    ups = lineage.upstream_objects(_nb(spark, d), _cat(spark, d)).where(F.col("kind") == "table")
-    return ups.groupBy("path", F.substring_index("upstream", ".", 1).alias("catalog")).agg(
-        F.countDistinct("upstream").alias("tables")
-    )
+    return lineage.reads_by_catalog(lineage.upstream_objects(_nb(spark, d), _cat(spark, d)))
 
 
 def hardcoded_catalog_refs(spark: SparkSession, d: str) -> DataFrame:

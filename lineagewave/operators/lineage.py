@@ -108,3 +108,11 @@ def dependency_edges(
     if with_path:
         cols.append(F.col("path"))
     return ups.select(*cols)
+
+
+def reads_by_catalog(upstreams: DataFrame) -> DataFrame:
+    """``(path, catalog, tables)``: distinct catalog tables each notebook reads, per catalog."""
+    tables = upstreams.where(F.col("kind") == "table")
+    return tables.groupBy("path", F.substring_index("upstream", ".", 1).alias("catalog")).agg(
+        F.countDistinct("upstream").alias("tables")
+    )

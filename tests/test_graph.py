@@ -148,3 +148,23 @@ def test_dependency_plan_has_no_cartesian_product(spark):
     rules = spark.createDataFrame([(1, "/ws/", "c.s.")], "priority int, needle string, prefix string")
     plan = lineage.dependency_edges(nb, cat, rules)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_slack_marks_the_longest_chain(spark):
+    from lineagewave.plans import notebook_graph
+
+    e = edges_df(spark, [("a", "b"), ("b", "c"), ("a", "c"), ("d", "c")], "string")
+    got = {r["id"]: (r["level"], r["latest_level"], r["slack"]) for r in notebook_graph.schedule_slack(e).collect()}
+    assert got == {"a": (0, 0, 0), "b": (1, 1, 0), "c": (2, 2, 0), "d": (0, 1, 1)}
+
+
+def test_reads_by_catalog(spark):
+    from lineagewave.operators import lineage
+
+    ups = spark.createDataFrame(
+        [("/n1", "dev.s.t", "table"), ("/n1", "dev.s.u", "table"), ("/n1", "dev.s.t", "table"), ("/n1", "prd.s.t", "table"),
+         ("/n1", "parquet.`/x`", "path")],
+        "path string, upstream string, kind string",
+    )
+    got = {(r["catalog"], r["tables"]) for r in lineage.reads_by_catalog(ups).collect()}
+    assert got == {("dev", 2), ("prd", 1)}
