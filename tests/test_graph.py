@@ -168,3 +168,14 @@ def test_reads_by_catalog(spark):
     )
     got = {(r["catalog"], r["tables"]) for r in lineage.reads_by_catalog(ups).collect()}
     assert got == {("dev", 2), ("prd", 1)}
+
+
+def test_approx_descendants_on_a_cyclic_graph(spark):
+    from lineagewave.operators import approx
+
+    pairs = [(1, 2), (2, 3), (3, 2), (3, 4), (5, 1), (6, 7)]
+    e = graph.simple_edges(edges_df(spark, pairs))
+    got = {r["id"]: r["estimate"] for r in approx.approx_descendant_counts(e).collect()}
+    exact = {r["id"]: r["descendants"] for r in reach.descendant_counts(e).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[v] - exact[v]) < 0.5 for v in exact)
