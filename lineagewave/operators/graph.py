@@ -157,18 +157,30 @@ def in_degree_quantiles(vertices: DataFrame, edges: DataFrame, qs: list[float],
 
 
 def dense_index(ids: DataFrame, id_col: str = "id", out_col: str = "vid") -> DataFrame:
-    """Number the distinct values of ``id_col`` densely from 0 to n-1.
+    """Number the distinct values of ``id_col`` densely from 0 to n-1, in no set order.
 
     Each partition numbers its own rows; a one-row-per-partition table of
     partition sizes turns into offsets, so no step sorts or gathers the ids
     in one task. The input is checkpointed first so that the partitioning the
     numbers depend on cannot change if a task is recomputed.
     """
+    return _numbered(ids.select(id_col).distinct(), out_col)
+
+
+def ranked(rows: DataFrame, order: list, out_col: str) -> DataFrame:
+    """Number the rows from 0 to n-1 in the given order, without gathering them in one task.
+
+    Rows are range-partitioned and sorted, and every partition numbers its
+    own. Rows that are equal in ``order`` are numbered in no set order.
+    """
+    return _numbered(rows.repartitionByRange(*order).sortWithinPartitions(*order), out_col)
+
+
+def _numbered(rows: DataFrame, out_col: str) -> DataFrame:
+    """Number rows in the order of their partitions and of their places in these."""
     from lineagewave.session import cut
 
-    base = cut(ids.select(id_col).distinct())
-    tagged = base.select(id_col, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
-    tagged = cut(tagged)
+    tagged = cut(rows.withColumns({"_p": F.spark_partition_id(), "_m": F.monotonically_increasing_id()}))
     sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
     # One row per partition: the running total over partitions is small.
     offsets = sizes.select(
@@ -177,7 +189,7 @@ def dense_index(ids: DataFrame, id_col: str = "id", out_col: str = "vid") -> Dat
         (F.sum("_n").over(_partition_order()) - F.col("_n")).alias("_off"),
     )
     return tagged.join(F.broadcast(offsets), "_p").select(
-        id_col, (F.col("_m") - F.col("_m0") + F.col("_off")).cast("bigint").alias(out_col)
+        *rows.columns, (F.col("_m") - F.col("_m0") + F.col("_off")).cast("bigint").alias(out_col)
     )
 
 

@@ -149,12 +149,7 @@ def layered_layout(edges: DataFrame) -> DataFrame:
     """
     e = cut(edges.select("src", "dst"))
     levels = cut(reach.execution_levels(e))
-    ordered = levels.select(
-        F.concat(F.lpad(F.col("level").cast("string"), 10, "0"), F.lit("\u0000"), F.col("id").cast("string")).alias("key"),
-        "id",
-        "level",
-    )
-    idx = graph.dense_index(ordered.select("key"), "key", "n").join(ordered, "key")
+    idx = graph.ranked(levels.select("id", "level"), ["level", "id"], "n")
     per_level = idx.groupBy("level").agg(F.min("n").alias("first"), F.count(F.lit(1)).alias("width"))
     top = levels.agg(F.max("level").alias("H"))
     pos = idx.join(per_level, "level").crossJoin(F.broadcast(top))

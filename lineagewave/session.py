@@ -11,6 +11,7 @@ without another pass.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -67,6 +68,19 @@ def cut_observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
     return out, dict(obs.get)
 
 
+def map_arrow(df: DataFrame, run, schema: str) -> DataFrame:
+    """``df.mapInArrow`` for functions of this library, which the Python workers may have to import.
+
+    Workers look in the folder that this process imported the library from,
+    besides their own paths, so a program may start anywhere.
+    """
+    known = df.sparkSession.sparkContext.environment
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if root not in known.get("PYTHONPATH", "").split(os.pathsep):
+        known["PYTHONPATH"] = os.pathsep.join(filter(None, [known.get("PYTHONPATH"), root]))
+    return df.mapInArrow(run, schema)
+
+
 def cut(df: DataFrame, name: str = "round") -> DataFrame:
     """Checkpoint ``df`` reliably and return the cut frame."""
     work_dir(df.sparkSession)
