@@ -48,6 +48,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/lineagewave-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write a reliable checkpoint, then drop the shuffle files that led to it."""
+    conf, clean = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(clean, "false")
+    conf.set(clean, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # the setting counts for frames made under it
+    finally:
+        conf.set(clean, before)
+
+
 def cut_counted(df: DataFrame, name: str = "round") -> tuple[DataFrame, int]:
     """Checkpoint ``df`` reliably; return the cut frame and its row count.
 
@@ -56,7 +67,7 @@ def cut_counted(df: DataFrame, name: str = "round") -> tuple[DataFrame, int]:
     """
     work_dir(df.sparkSession)
     obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    out = _checkpoint(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     return out, int(obs.get["rows"])
 
 
@@ -64,7 +75,7 @@ def cut_observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` reliably and evaluate aggregate ``metrics`` in the same job."""
     work_dir(df.sparkSession)
     obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-    out = df.observe(obs, *[expr.alias(key) for key, expr in metrics.items()]).checkpoint(eager=True)
+    out = _checkpoint(df.observe(obs, *[expr.alias(key) for key, expr in metrics.items()]))
     return out, dict(obs.get)
 
 
@@ -84,4 +95,4 @@ def map_arrow(df: DataFrame, run, schema: str) -> DataFrame:
 def cut(df: DataFrame, name: str = "round") -> DataFrame:
     """Checkpoint ``df`` reliably and return the cut frame."""
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return _checkpoint(df)
