@@ -109,7 +109,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     windows = cut(_windows(rows.join(hits, "id")))
     shared = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    starts = (
+    starts = cut(
         windows.join(shared.select("hash", "first"), "hash")
         .where("first < id")
         .groupBy("id", "key")

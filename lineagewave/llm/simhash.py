@@ -188,7 +188,8 @@ def near_duplicates(
     joined = groups.join(firsts, "bits")
     smallest = joined.groupBy("component").agg(F.min("first").alias("group_first"))
     grouped = joined.join(smallest, "component").select("bits", "group_first")
-    group_of = firsts.join(grouped, "bits", "left").select("bits", F.coalesce("group_first", "first").alias("first"))
+    # Cut, so that Spark can split the rows of a fingerprint that very many documents share.
+    group_of = cut(firsts.join(grouped, "bits", "left").select("bits", F.coalesce("group_first", "first").alias("first")))
     return seen.join(group_of, "bits").select(
         id_col,
         F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),

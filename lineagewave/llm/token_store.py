@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ from lineagewave.session import map_arrow
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
-#: Pieces remembered in each of two generations.
-REMEMBERED_PIECES = 200_000
+#: Pieces remembered in each of two generations, and pieces encoded together.
+REMEMBERED_PIECES = 120_000
+JOINED_PIECES = 200
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r"\s\s")
@@ -48,13 +50,16 @@ def pieces(text: str) -> list[str]:
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct piece only once while remembered.
 
-    A comma or full stop after a letter is a token of its own, so the piece
-    without it is looked up first.
+    New pieces are encoded many at a time. A token stands for a known number of
+    bytes, so their ids are told apart by length. A comma or full stop after a
+    letter is a token of its own, so the piece without it is looked up first.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        size = self.tokenizer.get_vocab_size()
+        self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
         self.marks = dict(zip(",.", self._encode([",", "."])))
@@ -63,14 +68,27 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _encode_spaced(self, found: list[str]) -> Iterator[bytes]:
+        """Ids of pieces that each begin with a space."""
+        groups = [found[i : i + JOINED_PIECES] for i in range(0, len(found), JOINED_PIECES)]
+        for group, ids in zip(groups, self._encode(["".join(g) for g in groups])):
+            bytes_done = np.cumsum(self.lengths[np.frombuffer(ids, "<u4")])
+            ends = 4 * np.searchsorted(bytes_done, np.cumsum([len(p.encode()) for p in group])) + 4
+            start = 0
+            for end in ends.tolist():
+                yield ids[start:end]
+                start = end
+
     def _learn(self, new: set[str]) -> None:
         for piece in new & self.old.keys():
             self.young[piece] = self.old[piece]
         new -= self.young.keys()
         marked = {p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()}
-        stems = {p[:-1] for p in marked}
-        plain = list(((new - marked) | stems) - self.young.keys())
-        self.young.update(zip(plain, self._encode(plain)))
+        plain = ((new - marked) | {p[:-1] for p in marked}) - self.young.keys()
+        spaced = [p for p in plain if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
+        others = list(plain.difference(spaced))
+        self.young.update(zip(spaced, self._encode_spaced(spaced)))
+        self.young.update(zip(others, self._encode(others)))
         self.young.update((p, self.young[p[:-1]] + self.marks[p[-1]]) for p in marked)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -83,6 +101,12 @@ class PieceEncoder:
         return [b"".join(map(self.young.__getitem__, p)) for p in cut]
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this process, which later tasks find with its memory."""
+    return PieceEncoder(tokenizer_json)
+
+
 def write_tokens(
     docs: DataFrame,
     path: str,
@@ -103,7 +127,7 @@ def write_tokens(
     names = ["shard", "offset", id_col, "n_tokens", "ids"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = piece_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
         shard, before = TaskContext.get().partitionId(), 0
         for part in slices(batches):
             found = [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
