@@ -288,10 +288,12 @@ def substitute_token(token: Column, resolved: Column) -> Column:
         name = F.substring(t, F.lit(3), F.length(t) - 3)
         short = F.when(name.startswith("var."), value_of(F.substring(name, F.lit(5), F.length(name)))).otherwise(F.lit(None))
         val = F.coalesce(value_of(name), short)
-        return F.when(is_ph & val.isNotNull(), F.struct(val.alias("text"), F.lit(True).alias("ins"))).otherwise(
-            F.struct(t.alias("text"), F.lit(False).alias("ins"))
-        )
+        return F.when(is_ph & val.isNotNull(), F.concat(mark, val, mark)).otherwise(t)
 
-    pieces = F.transform(F.regexp_extract_all(token, F.lit(P.DOLLAR_TOKENS), 0), dollar)
-    filled = F.transform(pieces, lambda p: F.when(p["ins"], p["text"]).otherwise(_fill_placeholders(p["text"], value_of)))
+    # Marks, which no text contains, set inserted values apart; what lies between two of them stays one text.
+    mark = F.lit("\uffff")
+    marked = F.array_join(F.transform(F.regexp_extract_all(token, F.lit(P.DOLLAR_TOKENS), 0), dollar), "")
+    filled = F.transform(
+        F.split(marked, mark), lambda t, i: F.when(i % 2 == 1, t).otherwise(_fill_placeholders(t, value_of))
+    )
     return F.array_join(filled, "")

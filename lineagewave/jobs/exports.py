@@ -69,12 +69,13 @@ def dependency_changes(spark: SparkSession, d: str) -> DataFrame:
 def refresh_dependencies(spark: SparkSession, d: str, state_dir: str | None = None) -> DataFrame:
     """Dependency rows kept current as notebooks are re-exported.
 
-    Starts a fresh state folder from the notebooks table, then applies the
-    whole export log (see :mod:`lineagewave.plans.refresh`).
+    A state folder without a committed version starts from the notebooks
+    table; any other goes on from its last one. Then the exports that are newer
+    than the state are applied (see :mod:`lineagewave.plans.refresh`).
     """
     state = state_dir or new_output_dir(spark, "refresh-dependencies")
-    nb = load(spark, d, "notebooks")
     catalog = load(spark, d, "catalog_listing")
     rules = load(spark, d, "target_rules")
-    refresh.initialise(nb, catalog, rules, state)
+    if refresh.current_version(spark, state) is None:
+        refresh.initialise(load(spark, d, "notebooks"), catalog, rules, state)
     return refresh.apply_exports(load(spark, d, "exports"), catalog, rules, state)

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from lineagewave.functions import text as T
 
-# Naming rules are configuration: a short ordered list. It is read once to
-# build one expression, and refused beyond this many rows.
-MAX_RULES = 10_000
+
+def found(df: DataFrame, array: Column, keys: list[str], name: str) -> DataFrame:
+    """One row for each entry of a computed array: ``keys``, its place ``pos`` and the entry.
+
+    An inner explode would make Spark first test whether the array is empty,
+    and so compute it again; an outer one with a filter does not.
+    """
+    return df.select(*keys, F.posexplode_outer(array).alias("pos", name)).where(F.col("pos").isNotNull())
 
 
 def notebook_names(notebooks: DataFrame) -> DataFrame:
@@ -32,9 +37,7 @@ def target_expression(rules: DataFrame, path: Column) -> Column:
     one chain of ``contains`` tests evaluated inside the scan, so the
     notebooks are never joined or shuffled for this.
     """
-    rows = rules.select("priority", "needle", "prefix").orderBy("priority").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} naming rules")
+    rows = rules.select("priority", "needle", "prefix").orderBy("priority").collect()
     name = F.substring_index(path, "/", -1)
     expr = None
     for r in rows:
@@ -50,7 +53,7 @@ def target_tables(notebooks: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _explode_params(notebooks: DataFrame, arr: Column, kind: str | None, keys: list[str]) -> DataFrame:
-    rows = notebooks.select(*keys, F.posexplode(arr).alias("pos", "p"))
+    rows = found(notebooks, arr, keys, "p")
     kind_col = F.lit(kind) if kind else F.col("p.kind")
     return rows.select(
         *keys,
@@ -78,7 +81,7 @@ def declared_params(notebooks: DataFrame, keys: list[str] | None = None) -> Data
 
 def assignments(notebooks: DataFrame) -> DataFrame:
     """``(path, name, raw_value)``: the first value assigned to each name."""
-    rows = notebooks.select("path", F.posexplode(T.assignment_matches(F.col("source"))).alias("pos", "a"))
+    rows = found(notebooks, T.assignment_matches(F.col("source")), ["path"], "a")
     return rows.groupBy("path", F.col("a.name").alias("name")).agg(
         F.min_by(F.col("a.raw_value"), F.col("pos")).alias("raw_value")
     )
@@ -86,13 +89,13 @@ def assignments(notebooks: DataFrame) -> DataFrame:
 
 def split_blocks(notebooks: DataFrame) -> DataFrame:
     """``(path, block_no, text)``: the blocks in which references are searched."""
-    return notebooks.select("path", F.posexplode(T.split_blocks(F.col("source"))).alias("block_no", "text")).select(
-        "path", F.col("block_no").cast("int"), "text"
+    return found(notebooks, T.split_blocks(F.col("source")), ["path"], "text").select(
+        "path", F.col("pos").cast("int").alias("block_no"), "text"
     )
 
 
 def _explode_refs(notebooks: DataFrame, refs: Column, keys: list[str]) -> DataFrame:
-    return notebooks.select(*keys, F.explode(refs).alias("r")).select(
+    return found(notebooks, refs, keys, "r").select(
         *keys, F.col("r.block_no").cast("int").alias("block_no"), F.col("r.clause").alias("clause"), F.col("r.token").alias("token")
     )
 

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineagewave.operators.graph import graph_vertices
-from lineagewave.operators.known import BUCKETED_KNOWN_ROWS, KnownKeys
 from lineagewave.session import cut, cut_counted, cut_observed
 
 
@@ -51,7 +50,6 @@ def transitive_closure(
     with_distance: bool = False,
     reverse: bool = False,
     max_rounds: int | None = None,
-    bucket_rows: int = BUCKETED_KNOWN_ROWS,
 ) -> DataFrame:
     """All pairs ``(src, dst)`` linked by a directed path of one or more edges.
 
@@ -75,27 +73,21 @@ def transitive_closure(
         start = e.join(sources.select(F.col("id").alias("src")).distinct(), "src", "left_semi")
     delta, n = cut_counted(start.withColumn("distance", F.lit(1)), "closure")
     found = [delta]
-    known = KnownKeys(e.sparkSession, ["src", "dst"], bucket_rows)
-    known.add(delta, n)
     k = 1
-    try:
-        while n:
-            k += 1
-            _check_rounds(k, max_rounds, "transitive closure")
-            step = (
-                delta.alias("d")
-                .join(e.alias("e"), F.col("d.dst") == F.col("e.src"))
-                .select(F.col("d.src").alias("src"), F.col("e.dst").alias("dst"))
-                .distinct()
-            )
-            delta, n = cut_counted(
-                step.join(known.frame(), ["src", "dst"], "left_anti").withColumn("distance", F.lit(k)), "closure"
-            )
-            if n:
-                found.append(delta)
-                known.add(delta, n)
-    finally:
-        known.close()
+    while n:
+        k += 1
+        _check_rounds(k, max_rounds, "transitive closure")
+        step = (
+            delta.alias("d")
+            .join(e.alias("e"), F.col("d.dst") == F.col("e.src"))
+            .select(F.col("d.src").alias("src"), F.col("e.dst").alias("dst"))
+            .distinct()
+        )
+        delta, n = cut_counted(
+            step.join(_union_all(found), ["src", "dst"], "left_anti").withColumn("distance", F.lit(k)), "closure"
+        )
+        if n:
+            found.append(delta)
     out = _union_all(found)
     cols = ["src", "dst"] + (["distance"] if with_distance else [])
     return out.select(*cols)
@@ -255,7 +247,7 @@ def vertex_heights(edges: DataFrame, vertices: DataFrame | None = None) -> DataF
 
 
 def _reduction_split(
-    edges: DataFrame, levels: DataFrame, max_rounds: int | None = None, bucket_rows: int = BUCKETED_KNOWN_ROWS
+    edges: DataFrame, levels: DataFrame, max_rounds: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split simple acyclic ``edges`` into ``(kept, redundant)``.
 
@@ -292,36 +284,28 @@ def _reduction_split(
     )
     delta, n = cut_counted(two, "reduce")
     found = [delta]
-    known = KnownKeys(e.sparkSession, ["u", "x"], bucket_rows)
-    known.add(delta, n)
     k = 2
-    try:
-        while n:
-            k += 1
-            _check_rounds(k, max_rounds, "reduction search")
-            step = (
-                delta.where(F.col("lx") < F.col("lim"))
-                .alias("d")
-                .join(el.alias("e"), F.col("d.x") == F.col("e.src"))
-                .where(F.col("e.ld") <= F.col("d.lim"))
-                .select(F.col("d.u").alias("u"), F.col("e.dst").alias("x"), F.col("e.ld").alias("lx"), F.col("d.lim").alias("lim"))
-                .distinct()
-            )
-            delta, n = cut_counted(step.join(known.frame(), ["u", "x"], "left_anti"), "reduce")
-            if n:
-                found.append(delta)
-                known.add(delta, n)
-    finally:
-        known.close()
+    while n:
+        k += 1
+        _check_rounds(k, max_rounds, "reduction search")
+        step = (
+            delta.where(F.col("lx") < F.col("lim"))
+            .alias("d")
+            .join(el.alias("e"), F.col("d.x") == F.col("e.src"))
+            .where(F.col("e.ld") <= F.col("d.lim"))
+            .select(F.col("d.u").alias("u"), F.col("e.dst").alias("x"), F.col("e.ld").alias("lx"), F.col("d.lim").alias("lim"))
+            .distinct()
+        )
+        delta, n = cut_counted(step.join(_union_all(found), ["u", "x"], "left_anti"), "reduce")
+        if n:
+            found.append(delta)
     longer = _union_all(found).select(F.col("u").alias("src"), F.col("x").alias("dst"))
     redundant = cut(cand.select("src", "dst").join(longer, ["src", "dst"], "left_semi"))
     kept = e.join(redundant, ["src", "dst"], "left_anti")
     return kept, redundant
 
 
-def transitive_reduction(
-    edges: DataFrame, levels: DataFrame | None = None, bucket_rows: int = BUCKETED_KNOWN_ROWS
-) -> DataFrame:
+def transitive_reduction(edges: DataFrame, levels: DataFrame | None = None) -> DataFrame:
     """Edges not implied by a path of two or more edges; raises if cyclic.
 
     For an acyclic graph the result is unique, keeps reachability and is
@@ -329,17 +313,15 @@ def transitive_reduction(
     """
     if levels is None:
         levels = execution_levels(edges)
-    kept, _ = _reduction_split(edges, levels, bucket_rows=bucket_rows)
+    kept, _ = _reduction_split(edges, levels)
     return kept
 
 
-def redundant_edges(
-    edges: DataFrame, levels: DataFrame | None = None, bucket_rows: int = BUCKETED_KNOWN_ROWS
-) -> DataFrame:
+def redundant_edges(edges: DataFrame, levels: DataFrame | None = None) -> DataFrame:
     """Edges that a longer path already implies; raises if cyclic."""
     if levels is None:
         levels = execution_levels(edges)
-    _, redundant = _reduction_split(edges, levels, bucket_rows=bucket_rows)
+    _, redundant = _reduction_split(edges, levels)
     return redundant
 
 

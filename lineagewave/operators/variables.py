@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineagewave.functions import text as T
+from lineagewave.operators.extract import found
 
 
 def scan_notebooks(notebooks: DataFrame, seeds: bool = False, trim: bool = False) -> DataFrame:
@@ -56,20 +57,21 @@ def _keys(keys: list[str] | None) -> list[str]:
 def collect_variables(scanned: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(path, name, raw_value)``: parameters plus the assignments they need."""
     k = _keys(keys)
-    return scanned.select(*k, F.explode("vars").alias("v")).select(*k, F.col("v.name").alias("name"), F.col("v.raw_value").alias("raw_value"))
+    return found(scanned, F.col("vars"), k, "v").select(*k, F.col("v.name").alias("name"), F.col("v.raw_value").alias("raw_value"))
 
 
 def variable_refs(scanned: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(path, name, needs)``: the distinct placeholder names in each value."""
     k = _keys(keys)
     v = collect_variables(scanned, k)
-    return v.select(*k, "name", F.explode(F.array_distinct(T.placeholders(F.col("raw_value")))).alias("needs")).distinct()
+    names = F.array_distinct(T.placeholders(F.col("raw_value")))
+    return found(v, names, [*k, "name"], "needs").drop("pos").distinct()
 
 
 def resolve_variables(scanned: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(path, name, value, status)`` with status ``ok``, ``unresolved`` or ``cyclic``."""
     k = _keys(keys)
-    return scanned.select(*k, F.explode("rvars").alias("v")).select(
+    return found(scanned, F.col("rvars"), k, "v").select(
         *k, F.col("v.name").alias("name"), F.col("v.value").alias("value"), F.col("v.status").alias("status")
     )
 
@@ -83,7 +85,7 @@ def variable_cycles(scanned: DataFrame, keys: list[str] | None = None) -> DataFr
 def substitute_refs(scanned: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(path, block_no, clause, token, resolved)`` for every distinct reference."""
     k = _keys(keys)
-    return scanned.select(*k, F.explode("srefs").alias("r")).select(
+    return found(scanned, F.col("srefs"), k, "r").select(
         *k,
         F.col("r.block_no").cast("int").alias("block_no"),
         F.col("r.clause").alias("clause"),

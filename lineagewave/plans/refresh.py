@@ -6,11 +6,11 @@ State lives in one folder:
 * ``applied/<version>``: per path, the ``exported_at`` of the export that
   produced its current rows;
 * ``quarantine/<version>``: export rows whose payload does not decode;
-* ``current``: a one-row table naming the committed version.
+* ``commits``: one row for each committed version, with its number.
 
 A run computes the changed paths (latest decodable export newer than the
 applied one), recomputes only their rows, writes a new version next to the
-old one and finally replaces ``current``. A run that stops before that last
+old one and finally adds its row to ``commits``. A run that stops before that last
 write leaves the previous version in force, and rerunning it recomputes the
 same changes; applying the same exports again changes nothing, because no
 export is newer than what ``applied`` records.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +32,26 @@ def _version() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def _last_commit(spark, state_dir: str):
+    """The row ``(version, number)`` of the last commit, or None before the first."""
+    try:
+        commits = spark.read.schema("version string, number bigint").parquet(f"{state_dir.rstrip('/')}/commits")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.orderBy(F.col("number").desc()).first()
+
+
 def _commit(spark, state_dir: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").parquet(
-        f"{state_dir}/current"
-    )
+    last = _last_commit(spark, state_dir)
+    row = (version, last.number + 1 if last else 0)
+    spark.createDataFrame([row], "version string, number bigint").coalesce(1).write.mode("append").parquet(f"{state_dir}/commits")
 
 
-def current_version(spark, state_dir: str) -> str:
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/current").first()["version"]
+def current_version(spark, state_dir: str) -> str | None:
+    last = _last_commit(spark, state_dir)
+    return last.version if last else None
 
 
 def read_state(spark, state_dir: str) -> tuple[DataFrame, DataFrame]:

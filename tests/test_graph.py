@@ -5,8 +5,10 @@ import itertools
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lineagewave.operators import graph, reach
+from lineagewave.plans.notebook_graph import layered_layout
 
 
 def edges_df(spark, pairs, kind="bigint"):
@@ -88,14 +90,13 @@ def test_weak_components_and_dense_index(spark):
     assert sorted(r["vid"] for r in ids) == list(range(5))
 
 
-def test_bucketed_known_set_gives_the_same_results(spark):
+def test_closure_and_reduction_of_a_small_graph(spark):
     pairs = [(1, 2), (2, 3), (3, 4), (1, 3), (1, 4), (2, 5), (5, 4), (4, 6), (1, 6), (6, 7), (3, 7)]
     e = graph.simple_edges(edges_df(spark, pairs))
-    clo = {(r["src"], r["dst"]) for r in reach.transitive_closure(e, bucket_rows=1).collect()}
+    clo = {(r["src"], r["dst"]) for r in reach.transitive_closure(e).collect()}
     assert clo == closure_model(set(pairs))
-    kept = {(r["src"], r["dst"]) for r in reach.transitive_reduction(e, bucket_rows=1).collect()}
+    kept = {(r["src"], r["dst"]) for r in reach.transitive_reduction(e).collect()}
     assert kept == reduction_model(set(pairs))
-    assert not [t for t in spark.catalog.listTables() if t.name.startswith("lineagewave_known_")]
 
 
 def test_three_layer_story(spark):
@@ -179,3 +180,20 @@ def test_approx_descendants_on_a_cyclic_graph(spark):
     exact = {r["id"]: r["descendants"] for r in reach.descendant_counts(e).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[v] - exact[v]) < 0.5 for v in exact)
+
+
+def test_ranked_numbers_rows_in_order_over_several_partitions(spark):
+    rows = spark.range(1000).select((F.col("id") * 37 % 1000).alias("v")).repartition(7)
+    got = graph.ranked(rows, ["v"], "n").collect()
+    assert len(got) == 1000 and all(r["v"] == r["n"] for r in got)
+
+
+def test_layout_spreads_each_level_evenly_in_id_order(spark):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = layered_layout(edges_df(spark, [(1, x) for x in range(10, 61)])).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    leaves = sorted((r["id"], r["y"]) for r in rows if r["id"] != 1)
+    assert [y for _, y in leaves] == pytest.approx([i / 25 - 1 for i in range(51)])
