@@ -76,7 +76,7 @@ def profile(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
-    """Bundle all texts of each language into one unit vector.
+    """Bundle all texts of each language, long and short ones alike, into one unit vector.
 
     Rows without a language or without letters teach nothing. Each task sends
     one vector for each language it meets, so what reaches the driver is one
@@ -84,10 +84,11 @@ def prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lan
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CODES**3, np.int64))
+        counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CODES**3))
         for part in slices(batches):
             for text, lang in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                counts[lang] += np.bincount(trigrams(text), minlength=CODES**3)
+                found = trigrams(text)
+                counts[lang] += np.bincount(found, minlength=CODES**3) / max(1, len(found))
         for lang, seen in counts.items():
             grams = np.flatnonzero(seen)
             if len(grams):
