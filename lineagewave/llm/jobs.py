@@ -91,7 +91,8 @@ def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     labels = read(spark, tables_dir, "labels")
     good = labels.where("quality = 1").select("doc_id").distinct()
-    ratios = importance.log_ratios(docs.join(good, "doc_id", "left_semi"), docs)
+    # Labels grow with the documents, so they are not broadcast.
+    ratios = importance.log_ratios(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi"), docs)
     keep_share = labels.agg(F.avg("quality")).first()[0]
     return importance.resample(docs, ratios, 1.0 if keep_share is None else keep_share).drop("row_key")
 
@@ -106,7 +107,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from four of five folds of the labelled ones."""
     docs = read(spark, tables_dir, "documents")
     labels = read(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, labels)
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(True))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -129,13 +129,15 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Train on texts with labels 0 or 1.
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> ToxicityModel:
+    """Train on the documents that ``labels`` names, with labels 0 or 1.
 
     Distinct texts are chosen by hash, at most ``MAX_EXAMPLES`` of each class;
-    of these, the numbers of their words reach the driver. If a class has no
-    text, the model gives every text the share of toxic labels, or 0 if there
-    are none.
+    of these, the numbers of their words reach the driver. Labels are joined
+    to hashes of the texts, so no text is shuffled. If a class has no text, the
+    model gives every text the other one, or class 0 if there are no labels.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,14 +150,16 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
             ]
             yield pa.RecordBatch.from_arrays(columns, ["buckets", "patterns", "label"])
 
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    keyed = cut(rows.select(F.xxhash64(F.lit(SEED), "text").alias("key"), "label").groupBy("key").agg(F.max("label").alias("label")))
+    hashed = docs.select(docs[id_col].alias("id"), F.xxhash64(F.lit(SEED), docs[text_col]).alias("key"), docs[text_col].alias("text"))
+    wanted = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).where("label in (0, 1)")
+    keyed = cut(hashed.select("id", "key").join(wanted, "id").groupBy("key").agg(F.max("label").alias("label"), F.min("id").alias("id")))
     sizes = {r.label: r["count"] for r in keyed.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 30.0 if 1 in sizes else -30.0)
-    chosen = cut(keyed.where("label = 1").orderBy("key").limit(MAX_EXAMPLES).unionByName(keyed.where("label = 0").orderBy("key").limit(MAX_EXAMPLES)))
-    texts = rows.select("text", F.xxhash64(F.lit(SEED), "text").alias("key")).join(F.broadcast(chosen), "key")
-    examples = map_arrow(texts.dropDuplicates(["key"]).select("text", "label"), run, "buckets array<bigint>, patterns array<boolean>, label int").collect()
+    by_class = [keyed.where(f"label = {c}").orderBy("key").limit(MAX_EXAMPLES) for c in (1, 0)]
+    chosen = F.broadcast(cut(by_class[0].unionByName(by_class[1])))  # at most 2 * MAX_EXAMPLES rows
+    texts = hashed.join(chosen, ["id", "key"]).dropDuplicates(["key"]).select("text", "label")
+    examples = map_arrow(texts, run, "buckets array<bigint>, patterns array<boolean>, label int").collect()
     return fit_model([np.array(r.buckets, np.int64) for r in examples], np.array([r.patterns for r in examples]), np.array([r.label for r in examples]), sizes)
 
 
