@@ -35,6 +35,13 @@ FROM_CLAUSE = r"(?iU)FROM" + WS + r"+(" + NOT_WS_OR_SEMI + r"+)"
 JOIN_CLAUSE = r"(?iU)JOIN" + WS + r"+(" + NOT_WS_OR_SEMI + r"+)"
 TABLE_CALL = r"(?iU)spark\.table" + WS + r"*\(" + WS + r"*f?['\"]([^'\"]+)['\"]" + WS + r"*\)"
 
+# Writes: the quoted first argument of saveAsTable(...) and insertInto(...),
+# and the name after a statement that fills or creates a table.
+WRITE_CALL = r"(?iU)(?:saveAsTable|insertInto)" + WS + r"*\(" + WS + r"*f?['\"]([^'\"]+)['\"]" + WS + r"*[,)]"
+WRITE_STATEMENT = (
+    r"(?iU)(?:INSERT_(?:INTO|OVERWRITE)|MERGE_INTO|CREATE_(?:OR_REPLACE_)?TABLE)_(?:TABLE_)?+(?:IF_NOT_EXISTS_)?+"
+).replace("_", WS + "+") + r"([^\s\x1c-\x1f;(]+)"
+
 # A placeholder runs from '{' to the next '}'; group 1 is its name.
 PLACEHOLDER = r"\{([^}]*)\}"
 

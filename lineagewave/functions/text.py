@@ -110,6 +110,11 @@ def block_refs(blocks: Column, distinct: bool = False, trim: bool = False) -> Co
     return F.flatten(F.transform(blocks, per_block))
 
 
+def written_names(src: Column) -> Column:
+    """Names of the tables a source writes, as spelled there; repeats stay."""
+    return F.concat(*[F.regexp_extract_all(src, F.lit(p), 1) for p in (P.WRITE_CALL, P.WRITE_STATEMENT)])
+
+
 def last_per_name(params: Column) -> Column:
     """Keep, for every name, only its last entry (the greatest position)."""
     return let(
@@ -141,14 +146,15 @@ def collect_variables(params: Column, assigns: Column, seeds: Column | None = No
     """A notebook's variables: ``array<struct<name, raw_value>>``.
 
     Parameters first (one per name, the last declaration winning), then the
-    assignments reachable from the parameters' values (and from ``seeds``)
-    through placeholders, transitively. A parameter hides an assignment of
-    the same name; of repeated assignments the first counts. The
+    assignments reachable through placeholders, transitively, from the values
+    of all declarations, overridden ones included, and from ``seeds``. A
+    parameter hides an assignment of the same name; of repeated assignments the first counts. The
     reachability loop runs at most once per assignment and stops doing work
     as soon as its frontier is empty.
     """
     plast_expr = last_per_name(F.transform(params, lambda p: F.struct(p["name"].alias("name"), p["raw_value"].alias("raw_value"))))
-    seeds_expr = seeds if seeds is not None else F.array().cast("array<string>")
+    used = F.flatten(F.transform(params, lambda p: placeholders(p["raw_value"])))
+    seeds_expr = F.array_distinct(used if seeds is None else F.concat(used, seeds))
     bundle = F.struct(plast_expr.alias("plast"), assigns.alias("assigns"), seeds_expr.alias("seeds"))
 
     def body(b: Column) -> Column:
@@ -158,9 +164,7 @@ def collect_variables(params: Column, assigns: Column, seeds: Column | None = No
     return let(bundle, body)
 
 
-def _collect(plast: Column, pnames: Column, assigns: Column, seeds: Column) -> Column:
-    start = F.array_distinct(F.concat(F.flatten(F.transform(plast, lambda p: placeholders(p["raw_value"]))), seeds))
-
+def _collect(plast: Column, pnames: Column, assigns: Column, start: Column) -> Column:
     def expand(state: Column, _i: Column) -> Column:
         frontier = F.filter(state["frontier"], lambda n: ~F.array_contains(pnames, n))
         new = F.array_distinct(

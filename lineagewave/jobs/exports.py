@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineagewave.operators import lineage
-from lineagewave.plans import refresh
+from lineagewave.operators import extract, lineage
+from lineagewave.plans import history, refresh
 from lineagewave.session import new_output_dir
 from lineagewave.sources import exports as ex
 from lineagewave.sources.tables import load
@@ -79,3 +79,14 @@ def refresh_dependencies(spark: SparkSession, d: str, state_dir: str | None = No
     if refresh.current_version(spark, state) is None:
         refresh.initialise(load(spark, d, "notebooks"), catalog, rules, state)
     return refresh.apply_exports(load(spark, d, "exports"), catalog, rules, state)
+
+
+def dependency_history(spark: SparkSession, d: str, state_dir: str | None = None) -> DataFrame:
+    """What each notebook read from when to when, kept across runs in the state folder.
+
+    Each row also names the table that the notebook builds.
+    """
+    state = state_dir or new_output_dir(spark, "dependency-history")
+    versions = history.apply_exports(load(spark, d, "exports"), load(spark, d, "catalog_listing"), state)
+    target = extract.target_expression(load(spark, d, "target_rules"), F.col("path"))
+    return history.periods(versions).withColumn("dst", target)

@@ -335,6 +335,13 @@ def broken_references(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def written_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Tables each notebook writes, and whether each is the one its path says it builds."""
+    nb = _nb(spark, d).withColumn("target", extract.target_expression(_rules(spark, d), F.col("path")))
+    expected = F.coalesce(F.col("written") == F.col("target"), F.lit(False))
+    return variables.written_tables(nb, ["path", "target"]).select("path", "written", "target", expected.alias("as_expected"))
+
+
 def unmapped_notebooks(spark: SparkSession, d: str) -> DataFrame:
     """Notebooks whose path matches no naming rule, with the rows they lose."""
     nb = _nb(spark, d)

@@ -174,53 +174,92 @@ def peel_levels(edges: DataFrame, vertices: DataFrame | None = None, max_rounds:
     return levels, rest
 
 
-def cyclic_core(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Edges among vertices that may lie on a cycle.
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """Edges that remain after trimming vertices that can't lie on a cycle.
 
     Every round keeps only the edges whose source has an incoming edge and
-    whose target has an outgoing edge among the edges kept so far, so roots
-    and sinks are trimmed from both ends at once and a chain shrinks by two
-    vertices per round. A vertex on a cycle always keeps both, so every cycle
-    lies wholly inside the returned edges, which are usually far fewer than
-    the input. The loop stops when a round removes nothing.
+    whose target has an outgoing edge among the edges kept so far. A vertex on
+    a cycle always keeps both, so every cycle lies wholly inside the returned
+    edges. Trimming only makes later work smaller, so it ends with the first
+    round that removes less than a tenth of the edges.
     """
     e, n = cut_counted(edges.select("src", "dst"), "core")
-    k = 0
-    while n:
-        k += 1
-        _check_rounds(k, max_rounds, "cycle trimming")
+    before = 2 * n
+    while n and 10 * n < 9 * before:
         has_in = e.select(F.col("dst").alias("src")).distinct()
         has_out = e.select(F.col("src").alias("dst")).distinct()
-        kept, m = cut_counted(e.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi").select("src", "dst"), "core")
-        if m == n:
-            break
-        e, n = kept, m
+        before = n
+        e, n = cut_counted(e.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi").select("src", "dst"), "core")
     return e
 
 
-def cycle_nodes(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Vertices that lie on a directed cycle: ``id``. Empty iff acyclic."""
-    core = cyclic_core(edges, max_rounds=max_rounds)
-    closure = transitive_closure(core, max_rounds=max_rounds)
-    return closure.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"))
+def _spread_least(links: DataFrame, labels: DataFrame, vertex_of=lambda label: label) -> DataFrame:
+    """Give every vertex the least label found by walking ``links`` backwards from it.
+
+    ``labels`` is ``(id, label)``, each label naming a vertex (``vertex_of``).
+    Every round a vertex takes the least label among itself and the sources of
+    its incoming links, then the label of the vertex that this label names, so
+    labels travel in ever longer jumps.
+    """
+    while True:
+        arriving = (
+            links.join(labels.select(F.col("id").alias("src"), F.col("label").alias("new")), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("new").alias("new"))
+        )
+        step = labels.join(arriving, "id", "left").select("id", F.col("label").alias("old"), F.least("label", "new").alias("label"))
+        named = labels.select(F.col("id").alias("named"), F.col("label").alias("further"))
+        jumped = step.join(named, vertex_of(F.col("label")) == F.col("named"), "left").select(
+            "id", "old", F.least("label", "further").alias("label")
+        )
+        jumped, seen = cut_observed(jumped, "labels", changed=F.count_if(F.col("label") != F.col("old")))
+        labels = jumped.select("id", "label")
+        if not int(seen["changed"]):
+            return labels
 
 
-def strong_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Vertices in strong components of two or more vertices.
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Vertices in strong components of two or more vertices of a simple graph.
 
     Returns ``(id, component, size)`` where ``component`` is the smallest id
-    of the component. Two vertices share a component when each reaches the
-    other; only the cyclic core is closed, so the closure stays small.
+    of the component. Every vertex learns the least vertex that reaches it and
+    then, along edges whose ends agree on that, the least one it reaches. If
+    both are the same vertex, it shares a component with it. Edges whose ends
+    agree on both go into the next pass, all others can't lie on a cycle.
+    Vertices are ordered by a hash of their ids, which makes the passes and
+    their rounds grow with the logarithm of a cycle's length. State is one row
+    per vertex.
     """
-    core = cyclic_core(edges, max_rounds=max_rounds)
-    c = cut(transitive_closure(core, max_rounds=max_rounds))
-    on_cycle = c.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"))
-    mutual = c.alias("a").join(
-        c.alias("b"), (F.col("a.src") == F.col("b.dst")) & (F.col("a.dst") == F.col("b.src"))
-    ).select(F.col("a.src").alias("id"), F.col("a.dst").alias("peer"))
-    comp = mutual.groupBy("id").agg(F.min("peer").alias("component"), F.count(F.lit(1)).alias("size"))
-    # Every vertex on a cycle is mutual with itself, so ``peer`` covers it.
-    return comp.join(on_cycle, "id", "left_semi").select("id", "component", F.col("size").cast("bigint"))
+    e = cyclic_core(edges)
+    found = []
+    while not e.isEmpty():
+        own = F.struct(F.xxhash64("id").alias("order"), "id").alias("label")
+        start = cut(graph_vertices(e).select("id", own))
+        above = _spread_least(e, start, lambda label: label["id"])
+        inner = cut(_within(e, above))
+        below = _spread_least(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst")), start, lambda label: label["id"])
+        both = cut(above.join(below.withColumnRenamed("label", "reached"), "id"))
+        done = both.where(F.col("label") == F.col("reached")).select("id", F.col("label.id").alias("root"))
+        found.append(done)
+        left = both.where(F.col("label") != F.col("reached")).select("id", F.col("reached").alias("label"))
+        e = cut(_within(inner, left))
+    if not found:
+        return graph_vertices(e).select("id", F.col("id").alias("component"), F.lit(1).cast("bigint").alias("size"))
+    members = _union_all(found)
+    groups = members.groupBy("root").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    return members.join(groups, "root").select("id", "component", "size")
+
+
+def _within(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Edges whose ends both have a label, and the same one."""
+    s = labels.select(F.col("id").alias("src"), F.col("label").alias("a"))
+    d = labels.select(F.col("id").alias("dst"), F.col("label").alias("b"))
+    return edges.join(s, "src").join(d, "dst").where(F.col("a") == F.col("b")).select("src", "dst")
+
+
+def cycle_nodes(edges: DataFrame) -> DataFrame:
+    """Vertices of a simple graph that lie on a directed cycle: ``id``. Empty iff acyclic."""
+    return strong_components(edges).select("id")
 
 
 def require_acyclic(edges: DataFrame, rest: DataFrame, sample_size: int = 5) -> None:
@@ -325,48 +364,18 @@ def redundant_edges(edges: DataFrame, levels: DataFrame | None = None) -> DataFr
     return redundant
 
 
-def weak_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int | None = None) -> DataFrame:
+def weak_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Connected components ignoring direction: ``(id, component)``.
 
-    Minimum-label propagation with pointer jumping: every round a vertex
-    takes the smallest label among itself and its neighbours, then the label
-    of that label. Labels only decrease, and the component is the smallest
-    id in it.
+    The component is the smallest id in it, spread along the edges in both
+    directions.
     """
-    und = cut(
+    both_ways = cut(
         edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     )
     v = vertices if vertices is not None else graph_vertices(edges)
-    first = und.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("m"))
-    label = cut(
-        v.select("id")
-        .join(first, "id", "left")
-        .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label"))
-    )
-    k = 0
-    while True:
-        k += 1
-        _check_rounds(k, max_rounds, "component labelling")
-        nbr = (
-            und.join(label.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.min("nl").alias("nl"))
-        )
-        step = label.join(nbr, "id", "left").select(
-            "id",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-        )
-        jumped = step.alias("s").join(
-            label.select(F.col("id").alias("lid"), F.col("label").alias("ll")), F.col("s.label") == F.col("lid"), "left"
-        ).select("id", "old", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        new, seen = cut_observed(
-            jumped, "components", changed=F.coalesce(F.sum((F.col("label") != F.col("old")).cast("int")), F.lit(0))
-        )
-        label = new.select("id", "label")
-        if not int(seen["changed"]):
-            break
-    return label.select("id", F.col("label").alias("component"))
+    labels = _spread_least(both_ways, cut(v.select("id", F.col("id").alias("label"))))
+    return labels.withColumnRenamed("label", "component")
 
 
 def descendant_counts(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:

@@ -92,3 +92,14 @@ def substitute_refs(scanned: DataFrame, keys: list[str] | None = None) -> DataFr
         F.col("r.token").alias("token"),
         F.col("r.resolved").alias("resolved"),
     )
+
+
+def written_tables(notebooks: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``(path, written)``: the distinct tables each notebook writes, variables filled in.
+
+    A notebook that writes none, or has no source, gives one row with a null.
+    """
+    k = _keys(keys)
+    scanned = scan_notebooks(notebooks.withColumn("writes", T.written_names(F.col("source"))))
+    filled = T.let(F.col("rvars"), lambda rv: F.transform("writes", lambda name: T.substitute_token(name, rv)))
+    return scanned.select(*k, F.explode_outer(F.array_distinct(filled)).alias("written"))

@@ -35,6 +35,15 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("table_name", T.StringType()),
         ]
     ),
+    "notebook_runs": T.StructType(
+        [
+            T.StructField("run_id", T.LongType()),
+            T.StructField("path", T.StringType()),
+            T.StructField("started_at", T.TimestampType()),
+            T.StructField("finished_at", T.TimestampType()),
+            T.StructField("status", T.StringType()),
+        ]
+    ),
     "job_edges": T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())]),
     "task_edges": T.StructType([T.StructField("src", T.StringType()), T.StructField("dst", T.StringType())]),
     "vertex_attrs": T.StructType(

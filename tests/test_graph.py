@@ -197,3 +197,12 @@ def test_layout_spreads_each_level_evenly_in_id_order(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     leaves = sorted((r["id"], r["y"]) for r in rows if r["id"] != 1)
     assert [y for _, y in leaves] == pytest.approx([i / 25 - 1 for i in range(51)])
+
+
+def test_components_of_long_and_linked_cycles(spark):
+    ring = [(i, (i + 1) % 60) for i in range(60)]
+    # Two cycles with a vertex between them, and a tail behind the second.
+    linked = [(100, 101), (101, 100), (101, 102), (102, 103), (103, 104), (104, 105), (105, 103), (105, 106)]
+    got = {tuple(r) for r in reach.strong_components(edges_df(spark, ring + linked)).collect()}
+    want = {(i, 0, 60) for i in range(60)} | {(100, 100, 2), (101, 100, 2)} | {(i, 103, 3) for i in (103, 104, 105)}
+    assert got == want

@@ -158,7 +158,7 @@ def model(source):
     last = {}
     for _, n, v in params:
         last[n] = v
-    found, todo = set(), [m for v in last.values() for m in names_in(v)]
+    found, todo = set(), [m for _, _, v in params for m in names_in(v)]
     while todo:
         n = todo.pop()
         if n in found:
