@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineagewave.operators.graph import graph_vertices
-from lineagewave.session import cut, cut_counted, cut_observed
+from lineagewave.session import cut, cut_counted, cut_observed, store_observed
 
 
 class CyclicGraphError(ValueError):
@@ -201,6 +201,7 @@ def _spread_least(links: DataFrame, labels: DataFrame, vertex_of=lambda label: l
     its incoming links, then the label of the vertex that this label names, so
     labels travel in ever longer jumps.
     """
+    labels = cut(labels)
     while True:
         arriving = (
             links.join(labels.select(F.col("id").alias("src"), F.col("label").alias("new")), "src")
@@ -212,7 +213,7 @@ def _spread_least(links: DataFrame, labels: DataFrame, vertex_of=lambda label: l
         jumped = step.join(named, vertex_of(F.col("label")) == F.col("named"), "left").select(
             "id", "old", F.least("label", "further").alias("label")
         )
-        jumped, seen = cut_observed(jumped, "labels", changed=F.count_if(F.col("label") != F.col("old")))
+        jumped, seen = store_observed(jumped, "labels", changed=F.count_if(F.col("label") != F.col("old")))
         labels = jumped.select("id", "label")
         if not int(seen["changed"]):
             return labels
@@ -223,26 +224,30 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Returns ``(id, component, size)`` where ``component`` is the smallest id
     of the component. Every vertex learns the least vertex that reaches it and
-    then, along edges whose ends agree on that, the least one it reaches. If
-    both are the same vertex, it shares a component with it. Edges whose ends
-    agree on both go into the next pass, all others can't lie on a cycle.
-    Vertices are ordered by a hash of their ids, which makes the passes and
-    their rounds grow with the logarithm of a cycle's length. State is one row
-    per vertex.
+    the least one that it reaches. If both are the same, it shares a component
+    with that vertex. Edges whose ends agree on both go into the next pass; no
+    others can lie on a cycle among the rest. Vertices are ordered by a hash of
+    their ids, so the rounds grow with the logarithm of a cycle's length. State
+    is two rows per vertex, one for each direction.
     """
     e = cyclic_core(edges)
     found = []
     while not e.isEmpty():
-        own = F.struct(F.xxhash64("id").alias("order"), "id").alias("label")
-        start = cut(graph_vertices(e).select("id", own))
-        above = _spread_least(e, start, lambda label: label["id"])
-        inner = cut(_within(e, above))
-        below = _spread_least(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst")), start, lambda label: label["id"])
-        both = cut(above.join(below.withColumnRenamed("label", "reached"), "id"))
-        done = both.where(F.col("label") == F.col("reached")).select("id", F.col("label.id").alias("root"))
-        found.append(done)
-        left = both.where(F.col("label") != F.col("reached")).select("id", F.col("reached").alias("label"))
-        e = cut(_within(inner, left))
+
+        def end(name: str, back: bool):
+            return F.struct(F.col(name).alias("id"), F.lit(back).alias("back"))
+
+        forth = e.select(end("src", False).alias("src"), end("dst", False).alias("dst"))
+        back = e.select(end("dst", True).alias("src"), end("src", True).alias("dst"))
+        links = cut(forth.unionByName(back))
+        own = F.struct(F.xxhash64("id.id").alias("order"), F.col("id").alias("vertex"))
+        least = _spread_least(links, graph_vertices(links).select("id", own.alias("label")), lambda label: label["vertex"])
+        ends = least.groupBy("id.id").agg(
+            *[F.max(F.when(F.col("id.back") == b, F.col("label.vertex.id"))).alias(n) for n, b in (("above", False), ("below", True))]
+        )
+        ends = cut(ends)
+        found.append(ends.where("above = below").select("id", F.col("above").alias("root")))
+        e = cut(_within(e, ends.where("above != below").select("id", F.struct("above", "below").alias("label"))))
     if not found:
         return graph_vertices(e).select("id", F.col("id").alias("component"), F.lit(1).cast("bigint").alias("size"))
     members = _union_all(found)
@@ -374,7 +379,7 @@ def weak_components(edges: DataFrame, vertices: DataFrame | None = None) -> Data
         edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     )
     v = vertices if vertices is not None else graph_vertices(edges)
-    labels = _spread_least(both_ways, cut(v.select("id", F.col("id").alias("label"))))
+    labels = _spread_least(both_ways, v.select("id", F.col("id").alias("label")))
     return labels.withColumnRenamed("label", "component")
 
 

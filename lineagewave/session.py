@@ -79,6 +79,20 @@ def cut_observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
     return out, dict(obs.get)
 
 
+def store_observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
+    """As :func:`cut_observed`, but through a Parquet table in the shared work folder.
+
+    A checkpoint keeps the size that Spark guessed for its plan, and the guess
+    for a join is the product of both sides. A loop that joins its state with
+    itself squares it in every round, until the number alone takes seconds to
+    handle. A table's size is that of its files.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+    df.observe(obs, *[expr.alias(key) for key, expr in metrics.items()]).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), dict(obs.get)
+
+
 def map_arrow(df: DataFrame, run, schema: str) -> DataFrame:
     """``df.mapInArrow`` for functions of this library, which the Python workers may have to import.
 
