@@ -4,12 +4,14 @@ Texts are turned into templates: numbers, names and units become typed
 placeholders, other words are lower-cased. Windows of template words are
 joined by hash. A document holds a benchmark item if it has most of the
 item's windows and if the values in the placeholders correspond: each value
-of the item stands for one value of the document.
+of the item stands for one value of the document. A document may hold an item
+several times with different values, so each occurrence is also judged alone.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +28,8 @@ WINDOW_WORDS = 5
 MIN_LITERALS = 2
 MIN_SHARE = 0.8
 MIN_AGREEMENT = 0.8
+#: Longer or shorter values may shift the words of an occurrence by this share of the item's length.
+MAX_DRIFT = 0.2
 #: Size of the bitmap that screens document windows, whatever the benchmark's size.
 SCREEN_BITS = 1 << 22
 
@@ -71,9 +75,10 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def template_windows(rows: DataFrame, screen: np.ndarray | None = None, size: int = WINDOW_WORDS) -> DataFrame:
-    """``(key, id, window, slots)`` of every window of the texts in ``(key, id, text)``.
+    """``(key, id, window, place, slots)`` of every window of the texts in ``(key, id, text)``.
 
-    ``slots`` holds the codes of the values in the window's placeholders.
+    ``place`` is the position of the window's first word, and ``slots`` holds
+    the codes of the values in the window's placeholders.
     With ``screen``, a bitmap of hashes modulo its size, only windows that it
     contains are returned.
     """
@@ -81,7 +86,7 @@ def template_windows(rows: DataFrame, screen: np.ndarray | None = None, size: in
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            at, hashes, slots = [], [], []
+            at, hashes, places, slots = [], [], [], []
             for row, text in enumerate(part.column(2).to_pylist()):
                 codes, values, is_slot = template(text)
                 found = window_hashes(codes, size)
@@ -92,17 +97,19 @@ def template_windows(rows: DataFrame, screen: np.ndarray | None = None, size: in
                 if screen is not None:
                     place = found % np.uint64(SCREEN_BITS)
                     good &= (screen[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                for start in np.flatnonzero(good).tolist():
+                starts = np.flatnonzero(good)
+                for start in starts.tolist():
                     inside = slice(start, start + size)
                     at.append(row)
                     slots.append(values[inside][is_slot[inside]].view(np.int64).tolist())
                 hashes.append(found[good])
+                places.append(starts)
             if at:
                 taken = part.select([0, 1]).take(pa.array(at))
-                columns = [*taken.columns, signed(np.concatenate(hashes)), pa.array(slots, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "id", "window", "slots"])
+                found = [signed(np.concatenate(hashes)), pa.array(np.concatenate(places)), pa.array(slots, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*taken.columns, *found], ["key", "id", "window", "place", "slots"])
 
-    return map_arrow(rows.select("key", "id", "text"), run, f"key bigint, id {kind}, window bigint, slots array<bigint>")
+    return map_arrow(rows.select("key", "id", "text"), run, f"key bigint, id {kind}, window bigint, place bigint, slots array<bigint>")
 
 
 def _screen(windows: DataFrame) -> np.ndarray:
@@ -114,6 +121,61 @@ def _screen(windows: DataFrame) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
+def _agreement(pairs: Iterable[tuple[list[int], list[int]]]) -> float:
+    """Share of an item's values that stand for the document's value they mostly stand for; 1 without values."""
+    counts = Counter(v for ours, theirs in pairs for v in zip(ours, theirs))
+    most: dict[int, int] = {}
+    for (ours, _), n in counts.items():
+        most[ours] = max(n, most.get(ours, 0))
+    return sum(most.values()) / counts.total() if counts else 1.0
+
+
+def judge(item: list[dict], found: list[dict], min_share: float, min_agreement: float) -> tuple[float, float] | None:
+    """Share and agreement with which a document holds an item; None if it doesn't.
+
+    Both lists hold ``window``, ``place`` and ``slots``: of all windows of the
+    item, and of those that the document shares with it. The document is
+    judged as a whole, which finds an item in scattered or reordered parts,
+    and then by occurrences: windows that lie about as far from each other as
+    in the item. The first that passes counts, those with most windows in
+    place before others.
+    """
+    item = sorted(item, key=lambda x: (x["window"], x["slots"]))
+    found = sorted(found, key=lambda x: x["place"])
+    ours, theirs = (np.array([x["window"] for x in side], np.int64) for side in (item, found))
+    total = len(np.unique(ours))
+    first, end = np.searchsorted(ours, theirs), np.searchsorted(ours, theirs, "right")
+
+    def passes(a: np.ndarray, b: np.ndarray) -> tuple[float, float] | None:
+        share = len(np.unique(ours[a])) / total
+        if share < min_share:
+            return None
+        agreement = _agreement((item[i]["slots"], found[j]["slots"]) for i, j in zip(a.tolist(), b.tolist()))
+        return (share, agreement) if agreement >= min_agreement else None
+
+    if whole := passes(first, np.arange(len(found))):
+        return whole
+    # Every window of the document with every equal one of the item, by how far they lie apart.
+    n = end - first
+    b = np.repeat(np.arange(len(found)), n)
+    a = np.arange(len(b)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
+    places = np.array([x["place"] for x in item], np.int64)
+    shift = np.array([x["place"] for x in found], np.int64)[b] - places[a]
+    order = np.argsort(shift, kind="stable")
+    a, b, shift = a[order], b[order], shift[order]
+    drift = int(MAX_DRIFT * (np.ptp(places) + WINDOW_WORDS))
+    centres, support = np.unique(shift, return_counts=True)
+    low, high = np.searchsorted(shift, centres - drift), np.searchsorted(shift, centres + drift, "right")
+    for k in np.argsort(-support, kind="stable").tolist():
+        if high[k] - low[k] < min_share * total:
+            continue
+        near = low[k] + np.argsort(np.abs(shift[low[k] : high[k]] - centres[k]), kind="stable")
+        near = near[np.unique(a[near], return_index=True)[1]]  # of each window of the item the one nearest to its place
+        if one := passes(a[near], b[near]):
+            return one
+    return None
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -127,8 +189,9 @@ def contaminated(
     """Benchmark items that documents hold, one row for each document and item.
 
     Returns the document id, the item id, ``share`` (of the item's distinct
-    template windows that the document has), ``agreement`` (share of
-    placeholder values that correspond; 1 if there are none) and ``row_key``.
+    template windows that the document or one occurrence in it has),
+    ``agreement`` (share of placeholder values that correspond; 1 if there are
+    none) and ``row_key``.
 
     Items and documents that are null, empty or shorter than a window match
     nothing. Repeated items and rows give their rows once. A document without
@@ -138,40 +201,38 @@ def contaminated(
         row_key(benchmark, item_col, item_text_col).alias("key"), F.col(item_col).alias("id"), F.col(item_text_col).alias("text")
     ).distinct()
     item_windows = cut(template_windows(items))
-    distinct = item_windows.groupBy("key", "window").agg(F.first("id").alias("item"), F.min("slots").alias("item_slots"))
+    place = F.struct("window", "place", "slots")
+    single = item_windows.groupBy("key", "window").agg(F.first("id").alias("id"), F.min(F.struct("slots", "place")).alias("x"))
+    whole = single.select("key", "id", "window", "x.*").groupBy("key").agg(F.first("id").alias("item"), F.collect_list(place).alias("ours"))
+    distinct = item_windows.select("key", "window").distinct()
     totals = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("windows"))
     rows = docs.select(row_key(docs, id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    hits = cut(
-        template_windows(rows, _screen(item_windows))
-        .withColumnsRenamed({"key": "row_key", "id": id_col})
-        .join(distinct, "window")
-    )
-    pair = ["row_key", "key"]
+    # A set, as repeated rows have equal windows. It is no longer than the document.
     held = (
-        hits.groupBy(*pair, "window")
-        .agg(F.first(id_col).alias(id_col), F.first("item").alias("item"))
-        .groupBy(*pair)
-        .agg(F.first(id_col).alias(id_col), F.first("item").alias("item"), F.count(F.lit(1)).alias("found"))
-        .join(totals, "key")
-        .withColumn("share", F.col("found") / F.col("windows"))
-        .where(F.col("share") >= min_share)
-    )
-    values = hits.select(*pair, F.explode(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))).alias("v"))
-    agreement = (
-        values.groupBy(*pair, "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*pair, "v.a")
-        .agg(F.max("n").alias("most"), F.sum("n").alias("all"))
-        .groupBy(*pair)
-        .agg((F.sum("most") / F.sum("all")).alias("agreement"))
-    )
-    return (
-        held.join(agreement, pair, "left")
-        .select(id_col, F.col("item").alias(item_col), "share", F.coalesce("agreement", F.lit(1.0)).alias("agreement"), "row_key")
-        .where(F.col("agreement") >= min_agreement)
-        .distinct()
+        template_windows(rows, _screen(item_windows))
+        .withColumnsRenamed({"key": "row_key", "id": "doc"})
+        .join(distinct.join(totals, "key"), "window")
+        .groupBy("row_key", "key")
+        .agg(F.first("doc").alias("doc"), F.first("windows").alias("windows"), F.collect_set(place).alias("found"))
+        .where(F.size(F.array_distinct("found.window")) >= min_share * F.col("windows"))
+        .join(whole, "key")
+        .select("row_key", "doc", "item", "ours", "found")
     )
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            results = [judge(a.as_py(), b.as_py(), min_share, min_agreement) for a, b in zip(part.column(3), part.column(4))]
+            good = [i for i, x in enumerate(results) if x]
+            measures = [pa.array([results[i][k] for i in good], pa.float64()) for k in (0, 1)]
+            taken = part.select([0, 1, 2]).take(pa.array(good, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*taken.columns, *measures], ["row_key", "doc", "item", "share", "agreement"])
+
+    doc_kind, item_kind = (held.schema[c].dataType.simpleString() for c in ("doc", "item"))
+    judged = map_arrow(held, run, f"row_key bigint, doc {doc_kind}, item {item_kind}, share double, agreement double")
+    return judged.select(
+        F.col("doc").alias(id_col), F.col("item").alias(item_col), "share", "agreement", "row_key"
+    ).distinct()
+
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Keep the rows of ``docs`` that hold no benchmark item; takes the options of ``contaminated``."""
