@@ -202,8 +202,7 @@ def contaminated(
     ).distinct()
     item_windows = cut(template_windows(items))
     place = F.struct("window", "place", "slots")
-    single = item_windows.groupBy("key", "window").agg(F.first("id").alias("id"), F.min(F.struct("slots", "place")).alias("x"))
-    whole = single.select("key", "id", "window", "x.*").groupBy("key").agg(F.first("id").alias("item"), F.collect_list(place).alias("ours"))
+    whole = item_windows.groupBy("key").agg(F.first("id").alias("item"), F.collect_list(place).alias("ours"))
     distinct = item_windows.select("key", "window").distinct()
     totals = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("windows"))
     rows = docs.select(row_key(docs, id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
