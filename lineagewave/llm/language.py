@@ -5,6 +5,9 @@ Every letter has a random vector of +1 and -1. The vector of an n-gram binds
 text's profile bundles (adds) the vectors of all its n-grams. Languages have
 prototypes made the same way from all their labelled texts; a text gets the
 language whose prototype has the largest cosine with its profile.
+
+How large that cosine should be depends on the text's length, and is learnt
+from labelled texts, each compared with the prototype of all others.
 """
 
 from __future__ import annotations
@@ -29,6 +32,12 @@ CODES = 64
 UNDETERMINED = "und"
 #: Below this cosine a text is no closer to a language than random vectors are to each other.
 MIN_SCORE = 0.05
+#: Labelled texts of each language, about, from which the least scores are learnt.
+SCORED_TEXTS = 1_000
+#: Some labels are wrong, so the least score goes by the cosine that all but this share of the texts reach.
+MISLABELLED = 0.05
+#: A text needs this share of that cosine, so that passages in other languages, code or keys may be part of it.
+NEEDED = 0.5
 
 
 @cache
@@ -75,8 +84,8 @@ def profile(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total
 
 
-def prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
-    """Bundle all texts of each language, long and short ones alike, into one unit vector.
+def _bundles(labelled: DataFrame, text_col: str, lang_col: str) -> dict[str, np.ndarray]:
+    """Bundle all texts of each language, long and short ones alike.
 
     Rows without a language or without letters teach nothing. Each task sends
     one vector for each language it meets, so what reaches the driver is one
@@ -102,16 +111,68 @@ def prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lan
     found: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(DIMENSIONS))
     for row in sums.collect():
         found[row.lang][row.place] = row.value
-    return {lang: found[lang] / max(np.linalg.norm(found[lang]), 1e-12) for lang in sorted(found)}
+    return {lang: found[lang] for lang in sorted(found)}
+
+
+def _units(bundles: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {lang: bundle / max(np.linalg.norm(bundle), 1e-12) for lang, bundle in bundles.items()}
+
+
+def prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
+    """The bundle of all texts of each language as a unit vector."""
+    return _units(_bundles(labelled, text_col, lang_col))
+
+
+def learn(
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang"
+) -> tuple[dict[str, np.ndarray], dict[str, list[float]]]:
+    """Prototypes, and the least scores of texts in each language by their length.
+
+    The ``k``-th least score is for texts with ``2**k`` distinct trigrams and
+    more. It is 0 for texts so short that those in the language score no
+    better than chance. A language with a single text has no least scores.
+    """
+    bundles = _bundles(labelled, text_col, lang_col)
+    if not bundles:
+        return {}, {}
+    rows = labelled.where(labelled[lang_col].isNotNull()).select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    parts = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, -(-n // SCORED_TEXTS))])
+    chosen = rows.where(F.pmod(F.xxhash64("text"), parts[F.col("lang")]) == 0).distinct()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = []
+            for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                grams = trigrams(text)
+                if not len(grams):
+                    continue
+                others = bundles[lang] - profile(*np.unique(grams, return_counts=True)) / len(grams)
+                size = np.linalg.norm(others)
+                if size < 1e-6 * np.linalg.norm(bundles[lang]):
+                    continue
+                firsts = np.sort(np.unique(grams, return_index=True)[1])
+                for k in range(len(firsts).bit_length()):
+                    piece = profile(*np.unique(grams[: firsts[2**k - 1] + 1], return_counts=True))
+                    found.append((lang, k, float(others @ piece / max(size * np.linalg.norm(piece), 1e-12))))
+            columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.int64(), pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "k", "score"])
+
+    reached = map_arrow(chosen, run, "lang string, k bigint, score double").groupBy("lang", "k")
+    least: dict[str, list[float]] = defaultdict(list)
+    for row in reached.agg(F.percentile_approx("score", MISLABELLED).alias("score")).orderBy("lang", "k").collect():
+        needed = NEEDED * row.score
+        least[row.lang].append(needed if needed >= MIN_SCORE else 0.0)
+    return _units(bundles), dict(least)
 
 
 def identify(
     docs: DataFrame, known: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return ``(row_key, <id_col>, lang_pred, score)`` for every row.
+    """Return ``(row_key, <id_col>, lang_pred, score, n_trigrams)`` for every row.
 
     ``score`` is the cosine with the chosen prototype, at least 0 and at most
-    1. A text that is null, empty or without letters gets ``und`` and score 0,
+    1, and ``n_trigrams`` the number of distinct trigrams. A text that is null, empty or without letters gets ``und`` and score 0,
     as does every text if no language is known. Equal cosines go to the first
     language by name.
     """
@@ -119,38 +180,45 @@ def identify(
     names = [*known]
     vectors = np.array([known[n] for n in names], np.float32).reshape(-1, DIMENSIONS)
 
-    def one(text: str | None) -> tuple[str, float]:
+    def one(text: str | None) -> tuple[str, float, int]:
         found = trigrams(text)
         if not len(found) or not names:
-            return UNDETERMINED, 0.0
-        bundle = profile(*np.unique(found, return_counts=True))
+            return UNDETERMINED, 0.0, 0
+        grams, counts = np.unique(found, return_counts=True)
+        bundle = profile(grams, counts)
         cosines = vectors @ bundle / max(np.linalg.norm(bundle), 1e-12)
         best = int(cosines.argmax())
-        return names[best], float(min(1.0, max(0.0, cosines[best])))
+        return names[best], float(min(1.0, max(0.0, cosines[best]))), len(grams)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             found = [one(t) for t in part.column(2).to_pylist()]
-            columns = [part.column(0), part.column(1), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["row_key", id_col, "lang_pred", "score"])
+            columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], *columns], ["row_key", id_col, "lang_pred", "score", "n_trigrams"])
 
     rows = docs.select(row_key(docs, id_col, text_col).alias("row_key"), docs[id_col], docs[text_col])
-    return map_arrow(rows, run, f"row_key bigint, `{id_col}` {kind}, lang_pred string, score double")
+    return map_arrow(rows, run, f"row_key bigint, `{id_col}` {kind}, lang_pred string, score double, n_trigrams bigint")
 
 
 def drop_unidentified(
     docs: DataFrame,
     known: dict[str, np.ndarray],
+    least: dict[str, list[float]] | None = None,
     min_score: float = MIN_SCORE,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Keep the rows that are in one of the known languages.
 
-    A row goes if its language is undetermined or its score is below
-    ``min_score``. Returns the columns of ``docs``.
+    A row goes if its language is undetermined or its score is below the least
+    one for its language and length, as ``learn`` returns them; ``min_score``
+    is for languages without. Returns the columns of ``docs``.
     """
     key = unused_name(docs, "row_key")
-    unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
+    needed = F.lit(min_score)
+    for lang, scores in (least or {}).items():
+        step = F.least(F.floor(F.log2("n_trigrams")).cast("int"), F.lit(len(scores) - 1))
+        needed = F.when(F.col("lang_pred") == lang, F.array(*map(F.lit, scores))[step]).otherwise(needed)
+    unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < needed)
     rejected = identify(docs, known, id_col, text_col).where(unclear).select(F.col("row_key").alias(key)).distinct()
     return docs.withColumn(key, row_key(docs, id_col, text_col)).join(rejected, key, "left_anti").drop(key)
