@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineagewave.llm import (
+    centroids,
     decontaminate,
     importance,
     language,
+    license_scan,
     line_quality as quality_rules,
     mixture,
     repeats,
@@ -111,3 +113,38 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(True))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector of ``embeddings``, how far it lies from the centroid, and how tight the clusters are."""
+    found, summary = centroids.cluster(read(spark, tables_dir, "embeddings"))
+    total = summary.agg(F.try_sum("inertia").alias("inertia"))
+    # One row for each centroid.
+    about = summary.crossJoin(total).select(
+        "cluster",
+        summary["inertia"].alias("cluster_inertia"),
+        total["inertia"],
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document: where the phrases stand, all labels and the best score."""
+    found = license_scan.find_notices(read(spark, tables_dir, "documents"))
+    phrases = F.array(*map(F.lit, license_scan.PHRASES))
+    base = F.filter("found", lambda f: F.array_contains(phrases, f["label"]))
+
+    def labels(items: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(items)["label"])), ",")
+
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min(F.col("base")["start"]).alias("first_word"),
+        F.array_max(F.col("base")["start"]).alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("found").alias("labels"),
+        F.coalesce(F.array_max(F.col("found")["score"]), F.lit(0.0)).alias("score"),
+    )
