@@ -8,23 +8,28 @@ Spark driver is the size of its frontier. No round
 limit silently truncates a result: every loop either reaches its fixed
 point or raises.
 
+Loops that follow edges lay them out by source once (:class:`OutEdges`), and
+keep what they know by its own key. A round then moves only the rows that it
+extends and those that it finds.
+
 Scale notes. Rounds are bounded by path lengths (a semi-naive closure needs
 as many rounds as the longest shortest path; peeling as many as the longest
-path), never by the number of vertices. Hub vertices, such as a shared root
-job that is the source of a tenth of all edges, only appear as join keys on
-the side that has one row per key, or are split by adaptive skew-join
-handling; aggregations are partial before the shuffle.
+path), never by the number of vertices. The edges of a hub vertex, such as a
+shared root job that is the source of a tenth of all edges, are laid out in
+several parts, so no task has much more than its share; aggregations are
+partial before the shuffle.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineagewave.operators.graph import graph_vertices
-from lineagewave.session import cut, cut_counted, cut_observed, store_observed
+from lineagewave.session import cut, cut_counted, cut_laid_out, partitions_for, store_observed
 
 
 class CyclicGraphError(ValueError):
@@ -44,6 +49,54 @@ def _check_rounds(k: int, max_rounds: int | None, what: str) -> None:
         raise RuntimeError(f"{what} did not converge within {max_rounds} rounds")
 
 
+@dataclass
+class OutEdges:
+    """Edges laid out by their source, for loops that follow them round after round.
+
+    ``table`` is ``(src, part, dst, fan, ...)`` in ``partitions`` partitions by
+    source and part. A vertex with more edges than a partition's fair share has
+    them in several parts, told apart by a hash of the target; ``fan`` is the
+    number of parts of the target's own edges. ``hot`` lists the vertices with
+    two parts or more. There are fewer of them than partitions.
+    """
+
+    table: DataFrame
+    hot: DataFrame
+    partitions: int
+
+    def with_fan(self, vertices: DataFrame) -> DataFrame:
+        """Add the number of parts in which each vertex (``id``) has its edges."""
+        return _with_fan(vertices, self.hot, "id", "fan")
+
+    def follow(self, frontier: DataFrame) -> DataFrame:
+        """All edges that leave the rows ``(id, fan, ...)``, with the other columns of these; moves only the rows."""
+        places = frontier.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("fan") - 1))).drop("fan")
+        return places.withColumnRenamed("id", "src").hint("shuffle_hash").join(self.table, ["src", "part"])
+
+    def kept_for(self, vertices: DataFrame, partitions: int) -> OutEdges:
+        """Only the edges of these vertices (``id, fan``), laid out anew."""
+        table = self.follow(vertices).select(self.table.columns).repartition(partitions, "src", "part")
+        return OutEdges(cut_laid_out(table, partitions, "edges")[0], self.hot, partitions)
+
+
+def _with_fan(rows: DataFrame, hot: DataFrame, key: str, out: str) -> DataFrame:
+    named = F.broadcast(hot.select(F.col("id").alias(key), F.col("parts").alias(out)))
+    return rows.join(named, key, "left").withColumn(out, F.coalesce(out, F.lit(1)))
+
+
+def lay_out(edges: DataFrame, partitions: int | None = None) -> OutEdges:
+    """Lay edges ``(src, dst, ...)`` out by source; further columns stay with them."""
+    e, n = cut_counted(edges, "edges")
+    partitions = partitions or partitions_for(e.sparkSession, n)
+    share = max(1, -(-n // partitions))
+    hot = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > share)
+    hot = cut(hot.select("id", F.ceil(F.col("n") / share).cast("int").alias("parts")))
+    e = _with_fan(_with_fan(e, hot, "src", "parts"), hot, "dst", "fan")
+    e = e.withColumn("part", F.pmod(F.xxhash64("dst"), "parts").cast("int")).drop("parts")
+    table, _ = cut_laid_out(e.repartition(partitions, "src", "part").sortWithinPartitions("src", "part"), partitions, "edges")
+    return OutEdges(table, hot, partitions)
+
+
 def transitive_closure(
     edges: DataFrame,
     sources: DataFrame | None = None,
@@ -60,6 +113,9 @@ def transitive_closure(
     equal to its shortest distance, so ``with_distance`` adds that distance
     as ``distance`` at no extra cost.
 
+    Edges are laid out by source and known pairs by both ends, so that a round
+    moves only the pairs it extends and those it finds.
+
     ``sources`` (a frame with an ``id`` column) limits the closure to paths
     starting at those vertices; ``reverse`` walks edges backwards, so that
     ``src`` is then the vertex and ``dst`` an ancestor.
@@ -67,111 +123,129 @@ def transitive_closure(
     e = edges.select("src", "dst")
     if reverse:
         e = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    e = cut(e)
-    start = e
+    out = lay_out(e)
+    start = out.table.select("src", "dst", "fan")
     if sources is not None:
-        start = e.join(sources.select(F.col("id").alias("src")).distinct(), "src", "left_semi")
-    delta, n = cut_counted(start.withColumn("distance", F.lit(1)), "closure")
+        start = start.join(sources.select(F.col("id").alias("src")).distinct(), "src", "left_semi")
+
+    def found_now(pairs: DataFrame, k: int) -> tuple[DataFrame, int]:
+        new, seen = cut_laid_out(pairs.withColumn("distance", F.lit(k)), out.partitions, "closure")
+        return new, seen["rows"]
+
+    delta, n = found_now(start.repartition(out.partitions, "src", "dst"), 1)
     found = [delta]
     k = 1
     while n:
         k += 1
         _check_rounds(k, max_rounds, "transitive closure")
-        step = (
-            delta.alias("d")
-            .join(e.alias("e"), F.col("d.dst") == F.col("e.src"))
-            .select(F.col("d.src").alias("src"), F.col("e.dst").alias("dst"))
-            .distinct()
-        )
-        delta, n = cut_counted(
-            step.join(_union_all(found), ["src", "dst"], "left_anti").withColumn("distance", F.lit(k)), "closure"
-        )
+        ends = delta.select(F.col("src").alias("start"), F.col("dst").alias("id"), "fan")
+        step = out.follow(ends).groupBy(F.col("start").alias("src"), "dst").agg(F.first("fan").alias("fan"))
+        delta, n = found_now(step.join(_union_all(found), ["src", "dst"], "left_anti"), k)
         if n:
             found.append(delta)
-    out = _union_all(found)
     cols = ["src", "dst"] + (["distance"] if with_distance else [])
-    return out.select(*cols)
+    return _union_all(found).select(*cols)
 
 
 def reachable_from(edges: DataFrame, roots: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Vertices reachable from ``roots`` (``id``) by one or more edges, with
     their shortest distance from the nearest root: ``(id, distance)``.
 
-    A breadth-first frontier loop; each vertex is expanded once.
+    A breadth-first frontier loop; each vertex is expanded once, and a round
+    moves only the vertices it finds.
     """
-    e = cut(edges.select("src", "dst"))
-    frontier, n = cut_counted(
-        e.join(roots.select(F.col("id").alias("src")).distinct(), "src", "left_semi")
-        .select(F.col("dst").alias("id"))
-        .distinct()
-        .withColumn("distance", F.lit(1)),
-        "bfs",
-    )
-    found = [frontier]
-    k = 1
+    out = lay_out(edges.select("src", "dst"))
+    frontier, found, k, n = out.with_fan(roots.select("id").distinct()), [], 0, 1
     while n:
         k += 1
         _check_rounds(k, max_rounds, "breadth-first search")
-        step = (
-            frontier.alias("f")
-            .join(e.alias("e"), F.col("f.id") == F.col("e.src"))
-            .select(F.col("e.dst").alias("id"))
-            .distinct()
-        )
-        known = _union_all([f.select("id") for f in found])
-        frontier, n = cut_counted(step.join(known, "id", "left_anti").withColumn("distance", F.lit(k)), "bfs")
-        if n:
-            found.append(frontier)
+        step = out.follow(frontier).groupBy(F.col("dst").alias("id")).agg(F.first("fan").alias("fan"))
+        if found:
+            step = step.join(_union_all(found), "id", "left_anti")
+        frontier, seen = cut_laid_out(step.withColumn("distance", F.lit(k)), out.partitions, "bfs")
+        found.append(frontier)
+        frontier, n = frontier.drop("distance"), seen["rows"]
     return _union_all(found).select("id", "distance")
 
 
-def peel_levels(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
+#: Words of 64 bits in the sketch of a vertex's ancestors.
+SKETCH_WORDS = 4
+ABOVE = [f"above{i}" for i in range(SKETCH_WORDS)]
+BEYOND = [f"beyond{i}" for i in range(SKETCH_WORDS)]
+
+
+def _own_bits(id_col: str) -> list[Column]:
+    """A vertex's bit in sketches, chosen by a hash of its id, as one word each."""
+    place = F.pmod(F.xxhash64(F.lit("sketch"), id_col), F.lit(64 * SKETCH_WORDS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, F.lit(64)))
+    return [F.when(F.floor(place / 64) == i, bit).otherwise(F.lit(0).cast("bigint")) for i in range(SKETCH_WORDS)]
+
+
+def _meet(a: list[Column], b: list[Column]) -> Column:
+    """Whether two sketches share a bit."""
+    return reduce(lambda x, y: x.bitwiseOR(y), [x.bitwiseAND(y) for x, y in zip(a, b)]) != 0
+
+
+def _cols(names: list[str]) -> list[Column]:
+    return [F.col(n) for n in names]
+
+
+def peel_levels(
+    edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int | None = None, sketches: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Longest-path level of every vertex by peeling roots (Kahn layers).
 
-    Level 0 holds the vertices without incoming edges. Every edge carries
-    its target's in-degree; each round counts the edges arriving from the
-    last layer and subtracts them in a small table of vertices that have
-    been reached but still wait for a predecessor. A vertex whose count
-    reaches zero joins the next layer, one more than the greatest level
-    among its predecessors. A round is one checkpoint of that table, with
-    the size of the new layer observed in the same job.
+    Level 0 holds the vertices without incoming edges. Each round sends a
+    message along the edges that leave the last layer. A vertex that got as
+    many as it has predecessors joins the next layer, one more than the
+    greatest level among them. Between rounds only the vertices that still
+    wait for a predecessor are kept, and the edges stay where they were laid
+    out; once most of them are used, the others are laid out anew.
 
     Returns ``(levels, rest)``: ``levels`` is ``(id, level)`` for every
     vertex that could be peeled; ``rest`` holds the vertices that never
     become ready, which is empty exactly when the graph is acyclic (it holds
     every vertex on or downstream of a cycle).
+
+    With ``sketches``, levels also have, as bitmaps of hashed ids, all
+    ancestors of each vertex (``above*``) and all ancestors of its
+    predecessors (``beyond*``), the vertices two or more edges away.
     """
-    e = cut(edges.select("src", "dst"))
-    v = cut((vertices if vertices is not None else graph_vertices(e)).select("id").distinct())
-    indegree = e.groupBy("dst").agg(F.count(F.lit(1)).alias("ind"))
-    e_ind = cut(e.join(indegree, "dst").select("src", "dst", "ind"))
-    layer, n = cut_counted(v.join(e.select(F.col("dst").alias("id")), "id", "left_anti").withColumn("level", F.lit(0)), "peel")
-    layers = [layer]
-    waiting = None
-    k = 0
+    names = ABOVE + BEYOND if sketches else []
+    out = lay_out(edges.select("src", "dst"))
+    v = (vertices if vertices is not None else graph_vertices(out.table)).select("id").distinct()
+    needs = out.table.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("need"))
+    base = out.with_fan(v.join(needs, "id", "left").fillna(0, ["need"])).repartition(out.partitions, "id").sortWithinPartitions("id")
+    base, seen = cut_laid_out(base, out.partitions, "peel", ready=F.count_if(F.col("need") == 0), edges=F.sum("need"))
+    laid = left = seen["edges"] or 0
+    none = {n: F.lit(0).cast("bigint") for n in names}
+    messages, merged = [F.count(F.lit(1)).alias("got")], [F.sum("got").alias("got"), *[F.bit_or(n).alias(n) for n in names]]
+    if sketches:
+        messages += [F.bit_or(a.bitwiseOR(own)).alias(n) for a, own, n in zip(_cols(ABOVE), _own_bits("src"), ABOVE)]
+        messages += [F.bit_or(a).alias(n) for a, n in zip(_cols(ABOVE), BEYOND)]
+    done = F.col("got") == F.col("need")
+    counts = {"ready": F.count_if(done), "used": F.sum(F.when(done, F.col("need")))}
+    layer, waiting, layers, n, k = base.where("need = 0").select("id", "fan", *[c.alias(a) for a, c in none.items()]), None, [], seen["ready"], 0
     while n:
+        layers.append(layer.select("id", F.lit(k).alias("level"), *names))
         k += 1
         _check_rounds(k, max_rounds, "level peeling")
-        arrivals = (
-            e_ind.join(layer.select(F.col("id").alias("src")), "src", "left_semi")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.count(F.lit(1)).alias("cnt"), F.max("ind").alias("ind"))
-        )
-        if waiting is None:
-            counts = arrivals.select("id", (F.col("ind") - F.col("cnt")).alias("remaining"))
-        else:
-            counts = waiting.join(arrivals, "id", "full").select(
-                "id", (F.coalesce(F.col("remaining"), F.col("ind")) - F.coalesce(F.col("cnt"), F.lit(0))).alias("remaining")
-            )
-        counts, seen = cut_observed(counts, "peel", ready=F.coalesce(F.sum((F.col("remaining") == 0).cast("int")), F.lit(0)))
-        n = int(seen["ready"])
-        layer = counts.where(F.col("remaining") == 0).select("id", F.lit(k).alias("level"))
-        waiting = counts.where(F.col("remaining") > 0)
-        if n:
-            layers.append(layer)
-    levels = _union_all(layers).select("id", F.col("level").cast("int"))
-    rest = v.join(levels, "id", "left_anti")
-    return levels, rest
+        if out.partitions > 1 and 4 * left < laid:
+            partitions, laid = partitions_for(base.sparkSession, left), left
+            unfinished = base.join(_union_all(layers[:-1]), "id", "left_anti") if k > 1 else base
+            base, _ = cut_laid_out(unfinished.repartition(partitions, "id"), partitions, "peel")
+            out = out.kept_for(base.select("id", "fan"), partitions)
+        reached = out.follow(layer.select("id", "fan", *names[:SKETCH_WORDS])).groupBy(F.col("dst").alias("id")).agg(*messages)
+        if waiting is not None:
+            reached = waiting.unionByName(reached).groupBy("id").agg(*merged)
+        state, seen = cut_laid_out(reached.hint("shuffle_hash").join(base, "id"), out.partitions, "peel", **counts)
+        n, left = seen["ready"], left - (seen["used"] or 0)
+        layer = state.where(done).select("id", "fan", *names)
+        waiting = state.where(~done).select("id", "got", *names)
+    if not layers:
+        return v.select("id", F.lit(0).alias("level"), *[c.alias(a) for a, c in none.items()]).limit(0), v
+    levels = _union_all(layers)
+    return levels, v.join(levels, "id", "left_anti")
 
 
 def cyclic_core(edges: DataFrame) -> DataFrame:
@@ -290,83 +364,77 @@ def vertex_heights(edges: DataFrame, vertices: DataFrame | None = None) -> DataF
     return levels.select("id", F.col("level").alias("height"))
 
 
-def _reduction_split(
-    edges: DataFrame, levels: DataFrame, max_rounds: int | None = None
-) -> tuple[DataFrame, DataFrame]:
+def ancestry(edges: DataFrame) -> DataFrame:
+    """Levels of all vertices with sketches of their ancestors, as :func:`transitive_reduction` needs them."""
+    levels, rest = peel_levels(edges, sketches=True)
+    levels = cut(levels)
+    require_acyclic(edges, rest)
+    return levels
+
+
+def _reduction_split(edges: DataFrame, order: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Split simple acyclic ``edges`` into ``(kept, redundant)``.
 
-    An edge ``u -> v`` is redundant when a path of two or more edges also
-    leads from ``u`` to ``v``. Such a path raises the level by at least two,
-    so only edges spanning two or more levels, from a vertex with two or
-    more successors into one with two or more predecessors, are candidates.
-    For each candidate source ``u`` a semi-naive search walks the paths of
-    two or more edges, never past the highest level among ``u``'s candidate
-    targets, since a vertex at or above that level reaches none of them.
-    The search is keyed by source, so a hub with tens of thousands of
-    successors is one search, not one per successor.
+    An edge ``u -> v`` is redundant when ``u`` is also an ancestor of another
+    predecessor of ``v``. Sketches of ancestors decide most other edges: if
+    the bit of ``u`` is missing among the ancestors of all predecessors, the
+    edge stays without a search.
+
+    The rest is searched upwards from ``v``, once for all undecided edges into
+    it. The search carries the bits of their sources and goes on only through
+    vertices below one of them. A round keeps nothing but its frontier.
     """
-    e = cut(edges.select("src", "dst"))
-    lv = levels.select("id", "level")
-    el = cut(e.join(lv.select(F.col("id").alias("dst"), F.col("level").alias("ld")), "dst"))
-    spans = el.join(lv.select(F.col("id").alias("src"), F.col("level").alias("ls")), "src")
-    outd = e.groupBy("src").agg(F.count(F.lit(1)).alias("od")).where("od >= 2").select("src")
-    ind = e.groupBy("dst").agg(F.count(F.lit(1)).alias("idg")).where("idg >= 2").select("dst")
-    cand = cut(
-        spans.where(F.col("ld") - F.col("ls") >= 2)
-        .join(outd, "src", "left_semi")
-        .join(ind, "dst", "left_semi")
-        .select("src", "dst", "ld")
-    )
-    limit = cand.groupBy(F.col("src").alias("u")).agg(F.max("ld").alias("lim"))
-    first = el.join(limit, el["src"] == limit["u"]).where(F.col("ld") < F.col("lim"))
-    two = (
-        first.select("u", "lim", F.col("dst").alias("x"))
-        .join(el.alias("e2"), F.col("x") == F.col("e2.src"))
-        .where(F.col("e2.ld") <= F.col("lim"))
-        .select("u", F.col("e2.dst").alias("x"), F.col("e2.ld").alias("lx"), "lim")
-        .distinct()
-    )
-    delta, n = cut_counted(two, "reduce")
-    found = [delta]
-    k = 2
+    above = order.select(F.col("id").alias("src"), *ABOVE)
+    ways = lay_out(edges.join(above, "src").select(F.col("dst").alias("src"), F.col("src").alias("dst"), *ABOVE))
+    source, target = _own_bits("id"), ["target", "id"]
+    wanted = [F.bit_or(bit).alias(n) for bit, n in zip(source, BEYOND)]
+    possible, further = _meet(source, _cols(BEYOND)), _meet(_cols(ABOVE), _cols(BEYOND))
+    once = [F.first(c).alias(c) for c in ["fan", "further", *BEYOND]]
+
+    def step(rows: DataFrame) -> DataFrame:
+        return ways.follow(rows).withColumnsRenamed({"src": "below", "dst": "id"})
+
+    def undecided(rows: DataFrame) -> tuple[DataFrame, int]:
+        left, seen = cut_laid_out(rows.select(target), ways.partitions, "reduce")
+        return left, seen["rows"]
+
+    into = step(ways.with_fan(order.where("level > 1").select("id", *BEYOND))).where(possible)
+    left, n_left = undecided(into.withColumnRenamed("below", "target").repartition(ways.partitions, *target))
+    frontier = ways.with_fan(left.groupBy("target").agg(*wanted).withColumn("id", F.col("target")))
+    found, k, n, hits = [], 0, n_left, 0
     while n:
         k += 1
         _check_rounds(k, max_rounds, "reduction search")
-        step = (
-            delta.where(F.col("lx") < F.col("lim"))
-            .alias("d")
-            .join(el.alias("e"), F.col("d.x") == F.col("e.src"))
-            .where(F.col("e.ld") <= F.col("d.lim"))
-            .select(F.col("d.u").alias("u"), F.col("e.dst").alias("x"), F.col("e.ld").alias("lx"), F.col("d.lim").alias("lim"))
-            .distinct()
-        )
-        delta, n = cut_counted(step.join(_union_all(found), ["u", "x"], "left_anti"), "reduce")
-        if n:
-            found.append(delta)
-    longer = _union_all(found).select(F.col("u").alias("src"), F.col("x").alias("dst"))
-    redundant = cut(cand.select("src", "dst").join(longer, ["src", "dst"], "left_semi"))
-    kept = e.join(redundant, ["src", "dst"], "left_anti")
-    return kept, redundant
+        reached = step(frontier).withColumn("further", further).where(F.col("further") | possible).groupBy(target).agg(*once)
+        reached = reached.join(left.withColumn("hit", F.lit(k > 1)), target, "left")
+        reached, seen = cut_laid_out(reached, ways.partitions, "reduce", further=F.count_if("further"), hits=F.count_if("hit"))
+        found.append(reached.where("hit").select(target))
+        frontier, n, hits = reached.where("further").select(*target, "fan", *BEYOND), seen["further"], hits + seen["hits"]
+        if n and 2 * hits > n_left:
+            # Most are decided: look for the others only.
+            left, n_left = undecided(left.join(_union_all(found), target, "left_anti"))
+            frontier, seen = cut_laid_out(
+                frontier.drop(*BEYOND).join(left.groupBy("target").agg(*wanted), "target"), ways.partitions, "reduce"
+            )
+            n, hits = seen["rows"], 0
+    pairs = [F.col("id").alias("src"), F.col("target").alias("dst")]
+    redundant = cut((_union_all(found) if found else left).select(pairs).distinct())
+    return ways.table.select(F.col("dst").alias("src"), F.col("src").alias("dst")).join(redundant, ["src", "dst"], "left_anti"), redundant
 
 
-def transitive_reduction(edges: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+def transitive_reduction(edges: DataFrame, order: DataFrame | None = None) -> DataFrame:
     """Edges not implied by a path of two or more edges; raises if cyclic.
 
     For an acyclic graph the result is unique, keeps reachability and is
-    minimal (Aho, Garey and Ullman, 1972).
+    minimal (Aho, Garey and Ullman, 1972). ``order`` is the graph's
+    :func:`ancestry`, if that is known.
     """
-    if levels is None:
-        levels = execution_levels(edges)
-    kept, _ = _reduction_split(edges, levels)
-    return kept
+    return _reduction_split(edges, ancestry(edges) if order is None else order)[0]
 
 
-def redundant_edges(edges: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+def redundant_edges(edges: DataFrame, order: DataFrame | None = None) -> DataFrame:
     """Edges that a longer path already implies; raises if cyclic."""
-    if levels is None:
-        levels = execution_levels(edges)
-    _, redundant = _reduction_split(edges, levels)
-    return redundant
+    return _reduction_split(edges, ancestry(edges) if order is None else order)[1]
 
 
 def weak_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:

@@ -50,8 +50,7 @@ def reduce_and_write(edges: DataFrame, out_dir: str) -> DataFrame:
     back.
     """
     e = cut(edges.select("src", "dst"))
-    levels = reach.execution_levels(e)
-    kept = cut(reach.transitive_reduction(e, levels))
+    kept = cut(reach.transitive_reduction(e))
     vertices = cut(graph.graph_vertices(e))
     base = out_dir.rstrip("/")
     sinks.write_graph_parquet(vertices, e, f"{base}/original")

@@ -14,11 +14,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows from which a shared layout gets another partition.
+ROWS_PER_PARTITION = 50_000
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
@@ -48,15 +54,24 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/lineagewave-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Write a reliable checkpoint, then drop the shuffle files that led to it."""
-    conf, clean = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(clean, "false")
-    conf.set(clean, "true")
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Set session settings for the plans made inside the block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
-        return df.select("*").checkpoint(eager=True)  # the setting counts for frames made under it
+        yield
     finally:
-        conf.set(clean, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _checkpoint(df: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
+    """Write a reliable checkpoint, then drop the shuffle files that led to it."""
+    clean = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with _settings(df.sparkSession, clean | (settings or {})):
+        return df.select("*").checkpoint(eager=True)  # settings count for frames made under them
 
 
 def cut_counted(df: DataFrame, name: str = "round") -> tuple[DataFrame, int]:
@@ -79,6 +94,31 @@ def cut_observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
     return out, dict(obs.get)
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for a layout that several rounds share: the session's number, or fewer for small tables."""
+    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PARTITION)))
+
+
+def cut_laid_out(df: DataFrame, partitions: int, name: str = "round", **metrics) -> tuple[DataFrame, dict]:
+    """As :func:`cut_observed`, but the result keeps the partitioning and order of its plan.
+
+    Later joins and groups on the same keys, cut by this function with the same
+    number of ``partitions``, then move only the other side. Spark knows a plan's
+    layout only if it doesn't change while it runs, so such plans are not
+    adaptive: the caller has to see that no key is hot.
+    """
+    work_dir(df.sparkSession)
+    fixed = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+    metrics = metrics or {"rows": F.count(F.lit(1))}
+    out = _checkpoint(df.observe(obs, *[expr.alias(key) for key, expr in metrics.items()]), fixed)
+    return out, dict(obs.get)
+
+
 def store_observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
     """As :func:`cut_observed`, but through a Parquet table in the shared work folder.
 

@@ -206,3 +206,13 @@ def test_components_of_long_and_linked_cycles(spark):
     got = {tuple(r) for r in reach.strong_components(edges_df(spark, ring + linked)).collect()}
     want = {(i, 0, 60) for i in range(60)} | {(100, 100, 2), (101, 100, 2)} | {(i, 103, 3) for i in (103, 104, 105)}
     assert got == want
+
+
+def test_edges_of_a_hub_are_shared_by_several_tasks(spark):
+    rows = [(1, i) for i in range(10, 6010)] + [(i, i + 7000) for i in range(10, 3010)]
+    out = reach.lay_out(spark.createDataFrame(rows, "src bigint, dst bigint"), partitions=9)
+    sizes = [r["count"] for r in out.table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 4000
+    hub = out.with_fan(spark.createDataFrame([(1,), (10,)], "id bigint"))
+    assert {r.id: r.fan for r in hub.collect()} == {1: 6, 10: 1}
+    assert out.follow(hub).count() == 6001
