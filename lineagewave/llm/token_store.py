@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,83 +31,95 @@ from lineagewave.session import map_arrow
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
-#: Pieces remembered in each of two generations, and pieces encoded together.
-REMEMBERED_PIECES = 120_000
-JOINED_PIECES = 200
+#: Words remembered in each of two generations.
+REMEMBERED_WORDS = 250_000
+#: Texts encoded together.
+ENCODED_ROWS = 1024
 
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_WIDE_SPACE = re.compile(r"\s\s")
+#: Words of byte-level tokenizers: contractions, letters, digits, other signs, and space.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_SPACE = r"[\s\v\x{85}\p{Z}]"
+#: Such tokenizers write a byte as its Latin-1 character if that is visible, and the others from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _VISIBLE))}
 
 
-def pieces(text: str) -> list[str]:
-    """Cut a text before every single space between two words.
+class Recent(dict):
+    """A dict that computes missing values and forgets those not asked for lately."""
 
-    Byte-level tokenizers put a space with the word after it, so no token
-    crosses such a cut and the pieces can be encoded apart.
-    """
-    plain = not (_WIDE_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace())
-    first, *rest = text.split(" ") if plain else _BETWEEN_WORDS.split(text)
-    return [first, *[f" {piece}" for piece in rest]]
+    def __init__(self, compute, limit: int = REMEMBERED_WORDS):
+        self.compute, self.limit, self.old = compute, limit, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.limit:
+            self.old = self.copy()
+            self.clear()
+        value = self[key] = self.old.get(key) or self.compute(key)
+        return value
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct piece only once while remembered.
+class TextEncoder:
+    """Encodes texts with a byte-level tokenizer, each distinct word only once while remembered.
 
-    New pieces are encoded many at a time. A token stands for a known number of
-    bytes, so their ids are told apart by length. A comma or full stop after a
-    letter is a token of its own, so the piece without it is looked up first.
+    Such tokenizers put a space with the word after it, so no token crosses a
+    cut before a space between two words. Many texts are cut there at a time,
+    and the ids of their distinct pieces are put together by array operations.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        size = self.tokenizer.get_vocab_size()
-        self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
-        self.young: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-        self.marks = dict(zip(",.", self._encode([",", "."])))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _encode_spaced(self, found: list[str]) -> Iterator[bytes]:
-        """Ids of pieces that each begin with a space."""
-        groups = [found[i : i + JOINED_PIECES] for i in range(0, len(found), JOINED_PIECES)]
-        for group, ids in zip(groups, self._encode(["".join(g) for g in groups])):
-            bytes_done = np.cumsum(self.lengths[np.frombuffer(ids, "<u4")])
-            ends = 4 * np.searchsorted(bytes_done, np.cumsum([len(p.encode()) for p in group])) + 4
-            start = 0
-            for end in ends.tolist():
-                yield ids[start:end]
-                start = end
-
-    def _learn(self, new: set[str]) -> None:
-        for piece in new & self.old.keys():
-            self.young[piece] = self.old[piece]
-        new -= self.young.keys()
-        marked = {p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()}
-        plain = ((new - marked) | {p[:-1] for p in marked}) - self.young.keys()
-        spaced = [p for p in plain if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
-        others = list(plain.difference(spaced))
-        self.young.update(zip(spaced, self._encode_spaced(spaced)))
-        self.young.update(zip(others, self._encode(others)))
-        self.young.update((p, self.young[p[:-1]] + self.marks[p[-1]]) for p in marked)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts with special tokens, wide space, or space at an end are encoded whole.
+        self.uneven = "|".join([f"{_SPACE}{_SPACE}", f"^{_SPACE}", f"{_SPACE}$", *special])
+        self.words = Recent(self._word)
+        self.pieces = Recent(self._spaced)
+
+    def _word(self, word: str) -> bytes:
+        plain = word.isascii() and word.isprintable()
+        letters = word.replace(" ", chr(BYTE_LETTERS[32])) if plain else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+
+    def _spaced(self, piece: str) -> bytes:
+        """Ids of a piece with the space before it."""
+        if piece.isalpha():
+            return self._word(f" {piece}")
+        first, *others = _WORDS.findall(f" {piece}")
+        start = self.pieces[first[1:]] if first[1:].isalpha() else self.words[first]
+        return start + b"".join([self.words[w] for w in others])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.young) > REMEMBERED_PIECES:
-            self.young, self.old = {}, self.young
-        cut = [pieces(t) if t else [] for t in texts]
-        if new := set().union(*cut) - self.young.keys():
-            self._learn(new)
-        return [b"".join(map(self.young.__getitem__, p)) for p in cut]
+        uneven = pc.match_substring_regex(pa.array(texts, pa.large_string()), self.uneven).to_pylist()
+        even = [bool(t) and not u for t, u in zip(texts, uneven)]
+        found = iter(self._encode_even([t for t, e in zip(texts, even) if e]))
+        return [next(found) if e else self._whole(t) for t, e in zip(texts, even)]
+
+    def _whole(self, text: str | None) -> bytes:
+        return array("I", self.tokenizer.encode(text or "", add_special_tokens=False).ids).tobytes()
+
+    def _encode_even(self, texts: list[str]) -> list[bytes]:
+        if not texts:
+            return []
+        cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        starts, pieces = cut.offsets.to_numpy()[:-1], cut.flatten().dictionary_encode()
+        # The first piece of a text has no space before it, so it gets an entry of its own.
+        ids = [self.pieces[p] for p in pieces.dictionary.to_pylist()]
+        entries = pieces.indices.to_numpy().copy()
+        entries[starts] = np.arange(len(ids), len(ids) + len(texts))
+        ids += [b"".join([self.words[w] for w in _WORDS.findall(t.partition(" ")[0])]) for t in texts]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        lengths = sizes[entries]
+        ends = np.cumsum(lengths)
+        places = np.repeat((np.cumsum(sizes) - sizes)[entries] - (ends - lengths), lengths) + np.arange(ends[-1])
+        tokens = np.frombuffer(b"".join(ids), "<u4")[places]
+        bounds = [0, *ends[starts[1:] - 1].tolist(), len(tokens)]
+        return [tokens[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
-def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+def text_encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of this process, which later tasks find with its memory."""
-    return PieceEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json)
 
 
 def write_tokens(
@@ -127,9 +142,9 @@ def write_tokens(
     names = ["shard", "offset", id_col, "n_tokens", "ids"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = piece_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
         shard, before = TaskContext.get().partitionId(), 0
-        for part in slices(batches):
+        for part in slices(batches, ENCODED_ROWS):
             found = [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
             ends = np.cumsum([0] + [len(x) // 4 for x in found])
             ids = pa.array(np.frombuffer(b"".join(found), "<u4").astype(np.int32))
