@@ -71,13 +71,15 @@ class TextEncoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Texts with special tokens, wide space, or space at an end are encoded whole.
         self.uneven = "|".join([f"{_SPACE}{_SPACE}", f"^{_SPACE}", f"{_SPACE}$", *special])
+        self.tokenize = self.tokenizer.model.tokenize
+        self.space = chr(BYTE_LETTERS[32])
         self.words = Recent(self._word)
         self.pieces = Recent(self._spaced)
 
     def _word(self, word: str) -> bytes:
         plain = word.isascii() and word.isprintable()
-        letters = word.replace(" ", chr(BYTE_LETTERS[32])) if plain else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+        letters = word.replace(" ", self.space) if plain else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [t.id for t in self.tokenize(letters)]).tobytes()
 
     def _spaced(self, piece: str) -> bytes:
         """Ids of a piece with the space before it."""
