@@ -1,7 +1,7 @@
 """Token ids of whole documents in Parquet files.
 
-A store is a folder of Parquet files with one row per document in ascending
-id order: ``shard`` (the file's number), ``offset`` (tokens of the file
+A store is a folder of Parquet files with one row per document, as a rule in
+ascending id order: ``shard`` (the file's number), ``offset`` (tokens of the file
 before the document), the document id, ``n_tokens`` and the list ``ids``.
 Token ids repeat, so they are dictionary-encoded; ids and offsets rise, so
 they are delta-encoded. Small pages with Parquet's page index let a reader
@@ -131,9 +131,13 @@ def write_tokens(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
+    by_id: bool = True,
 ) -> None:
     """Encode every text of ``docs`` and write the ids to a new store at ``path``.
 
+    Documents are sorted by id, or, without ``by_id``, keep the order of their
+    rows, as a shuffled training mixture needs it.
+
     ``end_id`` follows the tokens of each document. A null or empty text has
     only that. Rows without an id come first; rows with equal ids stay
     together in no set order. An empty table gives a store without rows.
@@ -160,7 +164,8 @@ def write_tokens(
             before += int(ends[-1])
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    in_order = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
+    rows = docs.select(id_col, text_col)
+    in_order = rows.repartitionByRange(id_col).sortWithinPartitions(id_col) if by_id else rows
     (
         map_arrow(in_order, run, f"shard int, offset bigint, `{id_col}` {kind}, n_tokens bigint, ids array<int>")
         .write.option("parquet.writer.version", "PARQUET_2_0")
