@@ -292,12 +292,16 @@ def substitute_token(token: Column, resolved: Column) -> Column:
         name = F.substring(t, F.lit(3), F.length(t) - 3)
         short = F.when(name.startswith("var."), value_of(F.substring(name, F.lit(5), F.length(name)))).otherwise(F.lit(None))
         val = F.coalesce(value_of(name), short)
-        return F.when(is_ph & val.isNotNull(), F.concat(mark, val, mark)).otherwise(t)
+        return F.when(is_ph, val)
 
-    # Marks, which no text contains, set inserted values apart; what lies between two of them stays one text.
-    mark = F.lit("\uffff")
-    marked = F.array_join(F.transform(F.regexp_extract_all(token, F.lit(P.DOLLAR_TOKENS), 0), dollar), "")
-    filled = F.transform(
-        F.split(marked, mark), lambda t, i: F.when(i % 2 == 1, t).otherwise(_fill_placeholders(t, value_of))
-    )
-    return F.array_join(filled, "")
+    # Texts between inserted values stay whole, so a placeholder may reach over an unknown ``${...}``.
+    parts = F.transform(F.regexp_extract_all(token, F.lit(P.DOLLAR_TOKENS), 0), lambda t: F.struct(t.alias("text"), dollar(t).alias("value")))
+    none = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def add(state: Column, part: Column) -> Column:
+        closed = F.concat(state["done"], _fill_placeholders(state["open"], value_of), part["value"])
+        return F.when(part["value"].isNull(), F.struct(state["done"].alias("done"), F.concat(state["open"], part["text"]).alias("open"))).otherwise(
+            F.struct(closed.alias("done"), F.lit("").alias("open"))
+        )
+
+    return F.aggregate(parts, none, add, lambda state: F.concat(state["done"], _fill_placeholders(state["open"], value_of)))

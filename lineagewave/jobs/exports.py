@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineagewave.operators import extract, lineage
-from lineagewave.plans import history, refresh
-from lineagewave.session import new_output_dir
-from lineagewave.sources import exports as ex
+from lineagewave.plans import history, refresh, workflow
+from lineagewave.session import cut, new_output_dir
+from lineagewave.sources import exports as ex, sinks
 from lineagewave.sources.tables import load
 
 
@@ -90,3 +90,17 @@ def dependency_history(spark: SparkSession, d: str, state_dir: str | None = None
     versions = history.apply_exports(load(spark, d, "exports"), load(spark, d, "catalog_listing"), state)
     target = extract.target_expression(load(spark, d, "target_rules"), F.col("path"))
     return history.periods(versions).withColumn("dst", target)
+
+
+def workflow_changes(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Dependencies to add to and remove from the scheduled workflow, month by month.
+
+    Writes the latest month's reduced graph as tables of vertices and edges
+    under the output folder.
+    """
+    log, catalog, rules = (load(spark, d, name) for name in ("exports", "catalog_listing", "target_rules"))
+    last = cut(workflow.last_month(log))
+    edges = cut(workflow.monthly_dependencies(log, catalog, rules))
+    kept = cut(workflow.reduce_by_month(edges))
+    sinks.write_graph_parquet(*workflow.latest_graph(edges, kept, last), out_dir or new_output_dir(spark, "workflow-changes"))
+    return workflow.edge_changes(kept, last)

@@ -9,6 +9,8 @@ aggregates.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,18 +35,14 @@ def target_expression(rules: DataFrame, path: Column) -> Column:
     """The target table of ``path`` under ordered naming ``rules``.
 
     The rule with the lowest priority whose needle occurs in the path wins;
-    the target is its prefix followed by the notebook name. The rules become
-    one chain of ``contains`` tests evaluated inside the scan, so the
+    the target is its prefix followed by the notebook name. The rules are one
+    array value, so the plan has the same size however many there are, and the
     notebooks are never joined or shuffled for this.
     """
-    rows = rules.select("priority", "needle", "prefix").orderBy("priority").collect()
-    name = F.substring_index(path, "/", -1)
-    expr = None
-    for r in rows:
-        hit = path.contains(F.lit(r["needle"]))
-        target = F.concat(F.lit(r["prefix"]), name)
-        expr = F.when(hit, target) if expr is None else expr.when(hit, target)
-    return F.lit(None).cast("string") if expr is None else expr.otherwise(F.lit(None).cast("string"))
+    rows = [(r["needle"], r["prefix"]) for r in rules.select("priority", "needle", "prefix").orderBy("priority").collect()]
+    known = F.from_json(F.lit(json.dumps(rows)), "array<array<string>>")
+    first = F.get(F.filter(known, lambda rule: path.contains(rule[0])), F.lit(0))
+    return F.concat(F.get(first, F.lit(1)), F.substring_index(path, "/", -1))
 
 
 def target_tables(notebooks: DataFrame, rules: DataFrame) -> DataFrame:

@@ -437,6 +437,40 @@ def redundant_edges(edges: DataFrame, order: DataFrame | None = None) -> DataFra
     return _reduction_split(edges, ancestry(edges) if order is None else order)[1]
 
 
+def _with_reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """``roots`` (``id``) and all vertices that they reach."""
+    return cut(roots.unionByName(reachable_from(edges, roots).select("id")).distinct())
+
+
+def repair_reduction(before: DataFrame, after: DataFrame, kept: DataFrame) -> DataFrame:
+    """The transitive reduction of ``after``, given ``kept``, that of ``before``; raises if a change closes a cycle.
+
+    Whether ``u -> v`` is implied can only change if a longer path from ``u`` to
+    ``v`` came or went, and such a path runs through a changed edge. So only
+    edges from ancestors of changed edges to descendants of changed edges are
+    judged anew, within the vertices between them; the others keep their place.
+    """
+    ends = ["src", "dst"]
+    old, new, kept = cut(before.select(ends)), cut(after.select(ends)), kept.select(ends)
+    changed = cut(old.join(new, ends, "left_anti").unionByName(new.join(old, ends, "left_anti")))
+    if changed.isEmpty():
+        return kept
+    both = cut(old.unionByName(new).distinct())
+    back = [F.col("dst").alias("src"), F.col("src").alias("dst")]
+
+    def inside(edges: DataFrame, src: DataFrame, dst: DataFrame) -> DataFrame:
+        return edges.join(src.withColumnRenamed("id", "src"), "src", "left_semi").join(dst.withColumnRenamed("id", "dst"), "dst", "left_semi").select(ends)
+
+    above = _with_reachable(both.select(back), changed.select(F.col("src").alias("id")).distinct())
+    below = _with_reachable(both, changed.select(F.col("dst").alias("id")).distinct())
+    judged = cut(inside(new, above, below))
+    from_sources = _with_reachable(new, judged.select(F.col("src").alias("id")).distinct())
+    to_targets = _with_reachable(new.select(back), judged.select(F.col("dst").alias("id")).distinct())
+    between = from_sources.join(to_targets, "id", "left_semi")
+    needed = transitive_reduction(inside(new, between, between)).join(judged, ends, "left_semi")
+    return kept.join(judged, ends, "left_anti").join(new, ends, "left_semi").unionByName(needed)
+
+
 def weak_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Connected components ignoring direction: ``(id, component)``.
 

@@ -1,6 +1,7 @@
 """Graph jobs against brute-force models on small graphs built by the tests."""
 
 import itertools
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -216,3 +217,21 @@ def test_edges_of_a_hub_are_shared_by_several_tasks(spark):
     hub = out.with_fan(spark.createDataFrame([(1,), (10,)], "id bigint"))
     assert {r.id: r.fan for r in hub.collect()} == {1: 6, 10: 1}
     assert out.follow(hub).count() == 6001
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_repaired_reduction_equals_a_new_one(spark, seed):
+    r = random.Random(seed)
+    pairs = {tuple(sorted(r.sample(range(14), 2))) for _ in range(40)}
+    gone, new = set(r.sample(sorted(pairs), seed - 1)), {tuple(sorted(r.sample(range(16), 2))) for _ in range(3)}
+    after = (pairs - gone) | new
+    kept = edges_df(spark, sorted(reduction_model(pairs)))
+    got = reach.repair_reduction(edges_df(spark, sorted(pairs)), edges_df(spark, sorted(after)), kept)
+    assert sorted(map(tuple, got.collect())) == sorted(reduction_model(after))
+
+
+def test_repair_refuses_a_cycle_and_keeps_an_unchanged_graph(spark):
+    before, kept = edges_df(spark, [(1, 2), (2, 3), (1, 3)]), edges_df(spark, [(1, 2), (2, 3)])
+    assert sorted(map(tuple, reach.repair_reduction(before, before, kept).collect())) == [(1, 2), (2, 3)]
+    with pytest.raises(reach.CyclicGraphError):
+        reach.repair_reduction(before, edges_df(spark, [(1, 2), (2, 3), (3, 1)]), kept)

@@ -51,3 +51,12 @@ def test_catalog_tables_on_test_tables(spark, tables_root):
     d = os.path.join(tables_root, "sf0.001")
     names = nbjobs.catalog_tables(spark, d)
     assert names.count() == names.distinct().count()
+
+
+def test_graph_tables_round_trip(spark, scratch):
+    edges = spark.createDataFrame([("a", "b"), ("a", "é c")], "src string, dst string")
+    written = sinks.write_graph_parquet(graph.graph_vertices(edges), edges, f"{scratch}/g")
+    again = [spark.read.parquet(f"{scratch}/g/{name}") for name in ("vertices", "edges")]
+    for vertices, rows in (written, again):
+        assert sorted(r.id for r in vertices.collect()) == ["a", "b", "é c"]
+        assert sorted(map(tuple, rows.collect())) == [("a", "b"), ("a", "é c")]

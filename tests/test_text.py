@@ -5,6 +5,7 @@ All notebook texts below are made up for the tests.
 
 from pyspark.sql import functions as F
 
+from lineagewave.functions import text as T
 from lineagewave.operators import extract, lineage, variables
 
 
@@ -164,3 +165,14 @@ def test_scan_plan_has_no_python_udf(spark):
     plan = sc._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert sc.where(F.col("token").isNotNull()).count() == 0
+
+
+def test_tokens_keep_every_character(spark):
+    row = spark.createDataFrame([("a\uffffb.{x}.${y}.${z}",)], "t string")
+    known = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(v).alias("value")) for n, v in (("x", "1{y}"), ("y", "{x}\uffff"))])
+    assert row.select(T.substitute_token(F.col("t"), known)).first()[0] == "a\uffffb.1{y}.{x}\uffff.${z}"
+
+
+def test_names_are_the_last_part_of_the_path(spark):
+    rows = spark.createDataFrame([("/a/b c.py",), ("plain",), ("/ends/",), ("/x/é",)], "path string")
+    assert [r.name for r in extract.notebook_names(rows).collect()] == ["b c.py", "plain", "", "é"]
