@@ -408,23 +408,15 @@ def widget_default_profile(spark: SparkSession, d: str) -> DataFrame:
 def duplicate_sources(spark: SparkSession, d: str) -> DataFrame:
     """Notebooks whose source text equals another notebook's.
 
-    Grouping is by a 128-bit digest of the text plus its length, so the
-    shuffle moves short keys, not whole sources; groups then compare the
-    texts themselves only among rows sharing a digest.
+    Texts are compared by their SHA-256, so no source leaves its task. Group
+    statistics are joined back to their members instead of gathering member
+    lists, and are cut first: Spark can then split the join where one group
+    holds a large share of all notebooks.
     """
-    nb = _nb(spark, d).where(F.col("source").isNotNull() & (F.length("source") > 0))
-    keyed = nb.select("path", "source", F.md5(F.encode("source", "UTF-8")).alias("h"), F.length("source").alias("n"))
-    groups = keyed.groupBy("h", "n").agg(F.count(F.lit(1)).alias("c")).where("c >= 2").select("h", "n")
-    cand = keyed.join(groups, ["h", "n"], "left_semi")
-    exact = (
-        cand.groupBy("h", "n", "source")
-        .agg(F.min("path").alias("group_path"), F.count(F.lit(1)).alias("copies"))
-        .where("copies >= 2")
-    )
-    # Group statistics are joined back to their members instead of gathering
-    # member lists, so a group holding a large share of all notebooks is
-    # never collected into one row.
-    return cand.join(exact, ["h", "n", "source"]).select("path", "group_path", F.col("copies").cast("bigint"))
+    nb = _nb(spark, d).where(F.length("source") > 0)
+    keyed = nb.select("path", F.sha2("source", 256).alias("digest"))
+    groups = keyed.groupBy("digest").agg(F.min("path").alias("group_path"), F.count(F.lit(1)).alias("copies"))
+    return keyed.join(cut(groups.where("copies > 1")), "digest").select("path", "group_path", "copies")
 
 
 def path_source_inventory(spark: SparkSession, d: str) -> DataFrame:
