@@ -42,6 +42,16 @@ WRITE_STATEMENT = (
     r"(?iU)(?:INSERT_(?:INTO|OVERWRITE)|MERGE_INTO|CREATE_(?:OR_REPLACE_)?TABLE)_(?:TABLE_)?+(?:IF_NOT_EXISTS_)?+"
 ).replace("_", WS + "+") + r"([^\s\x1c-\x1f;(]+)"
 
+# Column reads: a query ends at a cell marker, a ';' or a triple quote. A word
+# after a clause's table, with or without AS, is the table's alias; group 2 is
+# empty without one. A column is a word or '*' after an alias and a dot.
+QUERY_SEPARATOR = "# COMMAND ----------|;|\"\"\"|'''"
+WORD = r"[\p{L}\p{N}_]++"
+TABLE_ALIAS = r"(?=" + WS + r"+(?:AS" + WS + r"+)?(" + WORD + r")|)"
+FROM_ALIAS = r"(?iU)FROM" + WS + r"+(" + NOT_WS_OR_SEMI + r"++)" + TABLE_ALIAS
+JOIN_ALIAS = r"(?iU)JOIN" + WS + r"+(" + NOT_WS_OR_SEMI + r"++)" + TABLE_ALIAS
+ALIAS_COLUMN = r"(?<![\p{L}\p{N}_.])(" + WORD + r")\.(" + WORD + r"|\*)(?!\()"
+
 # A placeholder runs from '{' to the next '}'; group 1 is its name.
 PLACEHOLDER = r"\{([^}]*)\}"
 

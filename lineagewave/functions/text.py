@@ -115,6 +115,29 @@ def written_names(src: Column) -> Column:
     return F.concat(*[F.regexp_extract_all(src, F.lit(p), 1) for p in (P.WRITE_CALL, P.WRITE_STATEMENT)])
 
 
+def alias_columns(src: Column) -> Column:
+    """Columns that queries read through table aliases: ``array<struct<token, columns>>``.
+
+    ``token`` is the table as spelled in the source. Columns are in lower case.
+    """
+
+    def lowered(match: Column) -> Column:
+        return F.struct(F.lower(match["alias"]).alias("alias"), F.lower(match["name"]).alias("name"))
+
+    def of_query(query: Column) -> Column:
+        named = _matches(query, P.ALIAS_COLUMN, 2).cast("array<struct<alias:string,name:string>>")
+        tables = F.concat(_matches(query, P.FROM_ALIAS, 2), _matches(query, P.JOIN_ALIAS, 2)).cast("array<struct<token:string,alias:string>>")
+
+        def read(table: Column, columns: Column) -> Column:
+            own = F.filter(columns, lambda c: c["alias"] == F.lower(table["alias"]))
+            return F.struct(table["token"].alias("token"), F.transform(own, lambda c: c["name"]).alias("columns"))
+
+        return let(F.array_distinct(F.transform(named, lowered)), lambda columns: F.transform(tables, lambda t: read(t, columns)))
+
+    reads = F.flatten(F.transform(F.split(src, P.QUERY_SEPARATOR, -1), of_query))
+    return F.filter(reads, lambda r: F.size(r["columns"]) > 0)
+
+
 def last_per_name(params: Column) -> Column:
     """Keep, for every name, only its last entry (the greatest position)."""
     return let(

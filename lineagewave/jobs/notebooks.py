@@ -248,6 +248,13 @@ def layout_positions(spark: SparkSession, d: str) -> DataFrame:
     return plan.layered_layout(reach.transitive_reduction(e))
 
 
+def draw_reduced_graph(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """The reduced notebook graph drawn as an SVG picture; returns its circles and lines."""
+    shapes = plan.drawing(_edges(spark, d))
+    sinks.write_svg(shapes, out_dir or new_output_dir(spark, "reduced-svg"))
+    return shapes
+
+
 # Reports --------------------------------------------------------------------
 
 
@@ -335,6 +342,17 @@ def broken_references(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def column_reads(spark: SparkSession, d: str) -> DataFrame:
+    """Which columns of which tables each notebook reads, to see who is hit when a column changes."""
+    return lineage.column_reads(_nb(spark, d), _cat(spark, d))
+
+
+def environment_dry_run(spark: SparkSession, d: str, parameter: str = "env", value: str = "prd") -> DataFrame:
+    """The tables each notebook would read in production, and which of these do not exist."""
+    reads = lineage.reads_with_values(_nb(spark, d), _cat(spark, d), {parameter: value})
+    return reads.withColumnRenamed("given", f"{value}_upstream")
+
+
 def written_tables(spark: SparkSession, d: str) -> DataFrame:
     """Tables each notebook writes, and whether each is the one its path says it builds."""
     nb = _nb(spark, d).withColumn("target", extract.target_expression(_rules(spark, d), F.col("path")))

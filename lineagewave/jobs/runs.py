@@ -41,3 +41,9 @@ def rebuild_plan(spark: SparkSession, d: str) -> DataFrame:
     """Tables whose code or upstreams changed since their last good run, and all that depends on them."""
     tables = [load(spark, d, name) for name in ("notebooks", "exports", "notebook_runs", "catalog_listing", "target_rules")]
     return schedules.rebuild_plan(*tables)
+
+
+def table_freshness(spark: SparkSession, d: str) -> DataFrame:
+    """How old the data in each table really is, followed back through the builds it came from."""
+    edges, builders = _graph(spark, d)
+    return runs.table_freshness(edges, load(spark, d, "notebook_runs"), builders)

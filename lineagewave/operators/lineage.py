@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineagewave.operators.extract import target_expression
-from lineagewave.operators.variables import scan_notebooks, substitute_refs
+from lineagewave.operators.variables import column_refs, refs_with_values, scan_notebooks, substitute_refs
 from lineagewave.session import cut
 
 # Markers of direct file reads, matched anywhere in a token, case-sensitively.
@@ -116,3 +116,27 @@ def reads_by_catalog(upstreams: DataFrame) -> DataFrame:
     return tables.groupBy("path", F.substring_index("upstream", ".", 1).alias("catalog")).agg(
         F.countDistinct("upstream").alias("tables")
     )
+
+
+def column_reads(notebooks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(path, upstream, column_name)``: the columns of catalog tables that each notebook's queries read.
+
+    Only columns written with a table alias count. ``*`` stands for all columns.
+    """
+    names = catalog_tables(catalog).withColumnRenamed("full_name", "upstream")
+    refs = column_refs(notebooks).withColumnRenamed("resolved", "upstream")
+    return refs.join(names, "upstream", "left_semi").select("path", "upstream", "column_name").distinct()
+
+
+def reads_with_values(notebooks: DataFrame, catalog: DataFrame, values: dict[str, str]) -> DataFrame:
+    """What each notebook would read if other parameter values were passed to its run.
+
+    Returns ``(path, upstream, given, status)``: a catalog table that it reads
+    now, the name it would read instead, and ``same``, ``found`` or ``missing``.
+    """
+    names = catalog_tables(catalog).distinct()
+    pairs = refs_with_values(scan_notebooks(notebooks), values).withColumnRenamed("resolved", "upstream").distinct()
+    now = pairs.join(names.withColumnRenamed("full_name", "upstream"), "upstream", "left_semi")
+    there = names.select(F.col("full_name").alias("given"), F.lit("found").alias("known"))
+    status = F.when(F.col("upstream") == F.col("given"), "same").otherwise(F.coalesce("known", F.lit("missing")))
+    return now.join(there, "given", "left").select("path", "upstream", "given", status.alias("status"))

@@ -267,7 +267,7 @@ def cyclic_core(edges: DataFrame) -> DataFrame:
     return e
 
 
-def _spread_least(links: DataFrame, labels: DataFrame, vertex_of=lambda label: label) -> DataFrame:
+def spread_least(links: DataFrame, labels: DataFrame, vertex_of=lambda label: label) -> DataFrame:
     """Give every vertex the least label found by walking ``links`` backwards from it.
 
     ``labels`` is ``(id, label)``, each label naming a vertex (``vertex_of``).
@@ -315,7 +315,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         back = e.select(end("dst", True).alias("src"), end("src", True).alias("dst"))
         links = cut(forth.unionByName(back))
         own = F.struct(F.xxhash64("id.id").alias("order"), F.col("id").alias("vertex"))
-        least = _spread_least(links, graph_vertices(links).select("id", own.alias("label")), lambda label: label["vertex"])
+        least = spread_least(links, graph_vertices(links).select("id", own.alias("label")), lambda label: label["vertex"])
         ends = least.groupBy("id.id").agg(
             *[F.max(F.when(F.col("id.back") == b, F.col("label.vertex.id"))).alias(n) for n, b in (("above", False), ("below", True))]
         )
@@ -341,6 +341,38 @@ def cycle_nodes(edges: DataFrame) -> DataFrame:
     return strong_components(edges).select("id")
 
 
+def cycle_cuts(edges: DataFrame) -> DataFrame:
+    """Edges ``(src, dst)`` to leave out of a simple graph so that no cycle is left.
+
+    Each of them has a way back from ``dst`` to ``src`` among the edges that stay,
+    so none could stay as well. The same edges always give the same cuts.
+
+    Every strong component loses the edges into one of its vertices, the root,
+    which still reaches all others. The rest falls into smaller components,
+    which go on in the next pass. Their roots are vertices that an edge from
+    outside leads to, so that they stay in reach of the roots before. The vertex
+    with the most edges into it is taken, which breaks the most cycles. There
+    are as many passes as components lie within each other.
+    """
+    e, cuts, entries = cut(edges.select("src", "dst")), [], None
+    while True:
+        groups = cut(strong_components(e).select("id", F.col("component").alias("label")))
+        if groups.isEmpty():
+            return _union_all(cuts) if cuts else e.limit(0)
+        if cuts:
+            ends = e.join(groups.select(F.col("id").alias("dst"), F.col("label").alias("into")), "dst")
+            ends = ends.join(groups.select(F.col("id").alias("src"), F.col("label").alias("out_of")), "src", "left")
+            entries = ends.where(~F.col("into").eqNullSafe(F.col("out_of"))).select(F.col("dst").alias("id")).distinct()
+        inside = cut(_within(e, groups))
+        roots = inside.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n")).join(groups, "id")
+        if entries is not None:
+            roots = roots.join(entries, "id", "left_semi")
+        roots = roots.groupBy("label").agg(F.min(F.struct(-F.col("n"), "id")).alias("root")).select(F.col("root.id").alias("dst"))
+        roots = cut(roots)
+        cuts.append(inside.join(roots, "dst", "left_semi").select("src", "dst"))
+        e = cut(inside.join(roots, "dst", "left_anti").select("src", "dst"))
+
+
 def require_acyclic(edges: DataFrame, rest: DataFrame, sample_size: int = 5) -> None:
     """Raise :class:`CyclicGraphError` when peeling left vertices behind."""
     if rest.isEmpty():
@@ -481,7 +513,7 @@ def weak_components(edges: DataFrame, vertices: DataFrame | None = None) -> Data
         edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     )
     v = vertices if vertices is not None else graph_vertices(edges)
-    labels = _spread_least(both_ways, v.select("id", F.col("id").alias("label")))
+    labels = spread_least(both_ways, v.select("id", F.col("id").alias("label")))
     return labels.withColumnRenamed("label", "component")
 
 

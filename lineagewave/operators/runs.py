@@ -6,9 +6,15 @@ notebooks and the table each builds. Repeated log rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineagewave.operators.reach import spread_least
+from lineagewave.session import cut, map_arrow
+
 #: Runs are matched by the days on which they were under way.
 DAY_MICROS = 86_400_000_000
 
@@ -72,3 +78,78 @@ def early_reads(edges: DataFrame, runs: DataFrame, builders: DataFrame) -> DataF
     )
     totals = starts.groupBy("dst").agg(F.count(F.lit(1)).alias("dst_runs"))
     return early.join(totals, "dst").select("src", "dst", "dst_runs", "early_runs")
+
+
+def builds_read(edges: DataFrame, builds: DataFrame) -> DataFrame:
+    """Which builds each build read: ``(src, dst)``, both run ids.
+
+    ``builds`` is ``(run_id, id, started_at, finished_at)``. A build of ``dst``
+    reads the last build of ``src`` finished when it starts. Builds and readers
+    of a table meet day by day in order of time. Every day begins with the last
+    build of the days before it, so no task has to sort a table's whole past.
+    """
+    none = F.lit(None).cast("bigint")
+    done = builds.select(F.col("id").alias("table"), F.col("finished_at").alias("at"), F.col("run_id").alias("build"), none.alias("reader"))
+    starts = builds.select(F.col("id").alias("dst"), F.col("started_at").alias("at"), none.alias("build"), F.col("run_id").alias("reader"))
+    asked = edges.join(starts, "dst").select(F.col("src").alias("table"), "at", "build", "reader")
+    events = cut(done.unionByName(asked).withColumn("day", F.floor(F.unix_micros("at") / DAY_MICROS)))
+    finished = F.when(F.col("build").isNotNull(), F.struct("at", "build"))
+    days = events.groupBy("table", "day").agg(F.max(finished).alias("last"))
+    before = Window.partitionBy("table").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("table", "day", F.last("last", ignorenulls=True).over(before).alias("last")).where("last is not null")
+    carried = carried.select("table", "last.at", "last.build", none.alias("reader"), "day")
+    so_far = Window.partitionBy("table", "day").orderBy("at", F.col("reader").isNotNull(), "build")
+    read = F.last("build", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return events.unionByName(carried).select(read.alias("src"), F.col("reader").alias("dst")).dropna()
+
+
+def table_freshness(edges: DataFrame, runs: DataFrame, builders: DataFrame) -> DataFrame:
+    """How old the data in each table is: ``(id, run_id, built_at, data_as_of, oldest_table)``.
+
+    A table's last build holds data from the builds it read, and from those that
+    these read. ``data_as_of`` is the earliest start among all of them, and
+    ``oldest_table`` the table that was built then. A build only reads builds that
+    were finished before it, so cycles between tables do no harm.
+    """
+    good = runs.where("status = 'succeeded' and finished_at > started_at").distinct()
+    tables = builders.where("target is not null").distinct().withColumnRenamed("target", "id")
+    builds = cut(good.join(tables, "path").select("run_id", "id", "started_at", "finished_at"))
+    own = F.struct("started_at", F.col("id").alias("table"), F.col("run_id").alias("build"))
+    links = cut(builds_read(edges, builds))
+    oldest = spread_least(links, builds.select(own.alias("label"), F.col("run_id").alias("id")), lambda label: label["build"])
+    last = builds.groupBy("id").agg(F.max(F.struct("finished_at", "run_id")).alias("last"))
+    return last.select("id", "last.run_id", F.col("last.finished_at").alias("built_at")).join(
+        oldest.select(F.col("id").alias("run_id"), F.col("label.started_at").alias("data_as_of"), F.col("label.table").alias("oldest_table")), "run_id"
+    ).select("id", "run_id", "built_at", "data_as_of", "oldest_table")
+
+
+def build_triggers(finishes: DataFrame) -> DataFrame:
+    """When all inputs of a table have been built anew: ``(id, trigger_no, triggered_at)``.
+
+    ``finishes`` is ``(id, inputs, input, finished_at)``: a table, the number of
+    its inputs, and when one of them was finished. A trigger comes once every input
+    has a finish later than the trigger before. Each depends on the one before,
+    so a table's finishes pass through one task, sorted and one by one; it holds
+    only the names of the inputs finished since the last trigger.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, ready, number, last = None, set(), 0, None
+        for batch in batches:
+            found = []
+            for name, inputs, source, at in zip(*(column.to_pylist() for column in batch.columns)):
+                if name != table:
+                    table, ready, number, last = name, set(), 0, None
+                if last is not None and at <= last:
+                    continue
+                ready.add(source)
+                if len(ready) == inputs:
+                    ready, number, last = set(), number + 1, at
+                    found.append((name, number, at))
+            columns = zip(*found) if found else ([], [], [])
+            types = (pa.string(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "trigger_no", "at"])
+
+    rows = finishes.select("id", "inputs", "input", F.unix_micros("finished_at").alias("at"))
+    found = map_arrow(rows.repartition("id").sortWithinPartitions("id", "at"), run, "id string, trigger_no bigint, at bigint")
+    return found.select("id", "trigger_no", F.timestamp_micros("at").alias("triggered_at"))

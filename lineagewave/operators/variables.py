@@ -8,7 +8,7 @@ columns once; the operators below explode the part they report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineagewave.functions import text as T
@@ -103,3 +103,33 @@ def written_tables(notebooks: DataFrame, keys: list[str] | None = None) -> DataF
     scanned = scan_notebooks(notebooks.withColumn("writes", T.written_names(F.col("source"))))
     filled = T.let(F.col("rvars"), lambda rv: F.transform("writes", lambda name: T.substitute_token(name, rv)))
     return scanned.select(*k, F.explode_outer(F.array_distinct(filled)).alias("written"))
+
+
+def column_refs(notebooks: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``(path, resolved, column_name)``: columns read through table aliases, variables filled into the tables' names."""
+    k = _keys(keys)
+    scanned = scan_notebooks(notebooks.withColumn("reads", T.alias_columns(F.col("source"))))
+
+    def fill(read: Column, known: Column) -> Column:
+        return F.struct(T.substitute_token(read["token"], known).alias("resolved"), read["columns"].alias("columns"))
+
+    filled = T.let(F.col("rvars"), lambda known: F.transform("reads", lambda read: fill(read, known)))
+    return found(scanned, filled, k, "r").select(*k, "r.resolved", F.explode("r.columns").alias("column_name"))
+
+
+def refs_with_values(scanned: DataFrame, values: dict[str, str], keys: list[str] | None = None) -> DataFrame:
+    """``(path, resolved, given)``: every reference as it is, and as it would be with other parameter values.
+
+    ``values`` replaces the values of the declared parameters it names, as if
+    they were passed to a run; notebooks that don't declare them stay the same.
+    """
+    k = _keys(keys)
+    passed = F.create_map(*[F.lit(part) for item in values.items() for part in item])
+    params = F.transform("params", lambda p: p.withField("raw_value", F.coalesce(F.try_element_at(passed, p["name"]), p["raw_value"])))
+    known = T.resolve_variables(T.collect_variables(params, F.col("assigns")))
+
+    def both(ref: Column, known: Column) -> Column:
+        return F.struct(ref["resolved"].alias("resolved"), T.substitute_token(ref["token"], known).alias("given"))
+
+    pairs = T.let(known, lambda known: F.transform("srefs", lambda ref: both(ref, known)))
+    return found(scanned, F.array_distinct(pairs), k, "r").select(*k, "r.resolved", "r.given")

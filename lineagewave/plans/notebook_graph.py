@@ -155,3 +155,44 @@ def layered_layout(edges: DataFrame) -> DataFrame:
     x = F.when(F.col("H") > 0, F.col("level") / F.col("H") * 2 - 1).otherwise(F.lit(0.0))
     y = F.when(F.col("width") > 1, (F.col("n") - F.col("first")) / (F.col("width") - 1) * 2 - 1).otherwise(F.lit(0.0))
     return pos.select("id", x.cast("double").alias("x"), y.cast("double").alias("y"), "level")
+
+
+#: Distances between levels and between neighbours on a level of a drawing, in pixels.
+LEVEL_GAP, NEIGHBOUR_GAP = 240.0, 40.0
+
+
+def drawing(edges: DataFrame) -> DataFrame:
+    """The shapes of a picture of the reduced graph: a circle for each vertex, a line for each edge kept.
+
+    Returns ``(kind, src, dst, degree, x1, y1, x2, y2, radius)``. Levels run from
+    left to right, the vertices of one level from top to bottom. The radius
+    grows with the degree but stays below half the distance of neighbours, so
+    circles never overlap. Raises if the graph is cyclic.
+    """
+    e = cut(edges.select("src", "dst"))
+    order = reach.ancestry(e)
+    kept = cut(reach.transitive_reduction(e, order))
+    places = graph.ranked(order.select("id", "level"), ["level", "id"], "n")
+    first = places.groupBy("level").agg(F.min("n").alias("first"))
+    circles = cut(
+        places.join(first, "level")
+        .join(graph.node_degrees(order.select("id"), kept), "id")
+        .select(
+            "id",
+            "degree",
+            ((F.col("level") + 1) * LEVEL_GAP).alias("x"),
+            ((F.col("n") - F.col("first") + 1) * NEIGHBOUR_GAP).alias("y"),
+            (3 + 16 * F.col("degree") / (F.col("degree") + 8)).alias("radius"),
+        )
+    )
+    nothing = F.lit(None)
+    nodes = circles.select(
+        F.lit("node").alias("kind"), F.col("id").alias("src"), nothing.cast("string").alias("dst"), "degree",
+        F.col("x").alias("x1"), F.col("y").alias("y1"), nothing.cast("double").alias("x2"), nothing.cast("double").alias("y2"), "radius",
+    )
+    lines = graph.edge_triplets(kept, circles, ["x", "y"]).select(
+        F.lit("edge").alias("kind"), "src", "dst", nothing.cast("bigint").alias("degree"),
+        F.col("src_x").alias("x1"), F.col("src_y").alias("y1"), F.col("dst_x").alias("x2"), F.col("dst_y").alias("y2"),
+        nothing.cast("double").alias("radius"),
+    )
+    return cut(nodes.unionByName(lines))

@@ -127,3 +127,37 @@ def write_graph_parquet(vertices: DataFrame, edges: DataFrame, out_dir: str) ->
     vertices.select("id").write.mode("errorifexists").parquet(vpath)
     edges.select("src", "dst").write.mode("errorifexists").parquet(epath)
     return spark.read.parquet(vpath), spark.read.parquet(epath)
+
+
+#: Characters that XML can't hold in any form.
+NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+
+
+def write_svg(shapes: DataFrame, out_dir: str) -> str:
+    """Write circles and lines (see :func:`~lineagewave.plans.notebook_graph.drawing`) as one SVG document.
+
+    The part files, read in name order, form the document. Lines come first, so
+    that circles lie on top. Pointing at a circle shows its vertex. Characters
+    that XML can't hold are shown as U+FFFD. Returns ``out_dir``.
+    """
+    size = shapes.agg(F.coalesce(F.max("x1"), F.lit(0.0)), F.coalesce(F.max("y1"), F.lit(0.0))).first()
+    header = (
+        '<?xml version="1.0" encoding="UTF-8"?>\n'
+        f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 {size[0] + 40} {size[1] + 40}">\n'
+        "<style>line { stroke: #999 } circle { fill: #37b; stroke: #fff }</style>"
+    )
+
+    def element(name: str, attributes: dict[str, str], end: Column) -> Column:
+        pairs = [part for a, c in attributes.items() for part in (F.lit(f' {a}="'), F.col(c).cast("string"), F.lit('"'))]
+        return F.concat(F.lit(f"<{name}"), *pairs, end)
+
+    title = xml_attr(F.regexp_replace("src", NOT_IN_XML, "\uFFFD"))
+    circle = element("circle", {"cx": "x1", "cy": "y1", "r": "radius"}, F.concat(F.lit("><title>"), title, F.lit("</title></circle>")))
+    line = element("line", {"x1": "x1", "y1": "y1", "x2": "x2", "y2": "y2"}, F.lit("/>"))
+    is_node = F.col("kind") == "node"
+    drawn = shapes.select(
+        F.when(is_node, 2).otherwise(1).alias("section"), F.xxhash64("src", "dst").alias("key"), F.when(is_node, circle).otherwise(line).alias("value")
+    )
+    frame = shapes.sparkSession.createDataFrame([(0, 0, header), (3, 0, "</svg>")], "section int, key bigint, value string")
+    frame.unionByName(drawn).orderBy("section", "key").select("value").write.mode("errorifexists").text(out_dir)
+    return out_dir
