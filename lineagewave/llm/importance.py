@@ -21,6 +21,8 @@ from lineagewave.session import cut, map_arrow
 
 BUCKETS = 1 << 14
 SMOOTHING = 1.0
+#: Words and pairs that a text needs to be judged by its own; a shorter one is filled up with the least likely ones.
+ENOUGH = 32
 SEED = 23
 
 
@@ -67,15 +69,22 @@ def resample(
     """Draw ``keep_share`` of the rows by their importance.
 
     Returns every row's id, ``log_weight``, ``kept`` and ``row_key``. The noise
-    comes from a hash of the row, so a repeated task draws the same rows. A
-    null or empty text has log weight zero. Ties, as between equal rows, are
-    broken arbitrarily, so that the number of rows kept is exact.
+    comes from a hash of the row, so a repeated task draws the same rows. A text
+    of fewer than ``ENOUGH`` words and pairs of words says little about itself, so
+    the missing ones count as those that the target is least likely to have. Null
+    and empty texts therefore come last. Ties, as between equal rows, are broken
+    arbitrarily, so that the number of rows kept is exact.
     """
+    least = float(ratios.min())
     kind = docs.schema[id_col].dataType.simpleString()
 
+    def weight(text: str | None) -> float:
+        own = buckets(text)
+        return float(ratios[own].sum()) + least * max(0, ENOUGH - len(own))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            weights = [float(ratios[buckets(t)].sum()) for t in part.column(2).to_pylist()]
+            weights = [weight(t) for t in part.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(weights, pa.float64())], ["row_key", id_col, "log_weight"])
 
     rows = docs.select(row_key(docs, id_col, text_col).alias("row_key"), docs[id_col], docs[text_col])
