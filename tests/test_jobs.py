@@ -169,6 +169,32 @@ def test_reports(spark, ws):
     assert rows(summary) == {("/ws/c", "c.s.c", 0, 1, 4, 2, 0), ("/ws/e", "c.s.e", 2, 1, 1, 1, 2), ("/ws/z", "c.s.z", 0, 0, 0, 0, 0)}
 
 
+def test_names_and_readers(spark, ws):
+    names = rows(notebooks.notebook_names(spark, ws))
+    assert names == {(path, path.rsplit("/", 1)[1]) for path in SOURCES}
+    paths = spark.createDataFrame([("plain",), ("/a/b.py",), ("/a/",)], "path string")
+    assert rows(notebooks.extract.notebook_names(paths)) == {("plain", "plain"), ("/a/b.py", "b.py"), ("/a/", "")}
+    readers = {("/ws/c", "c.s.c"), ("/other/x", None), ("/other/y", None)}
+    assert rows(notebooks.readers_of_table(spark, ws, "c.s.b").select("path", "target")) == readers
+    assert rows(notebooks.unused_catalog_tables(spark, ws)) == set()
+
+
+def test_reduced_notebook_graph(spark, ws, scratch):
+    a, b, c, d, e = (f"c.s.{t}" for t in "abcde")
+    kept = {("c.s.raw", a), (a, b), (b, c), (c, d), (a, e)}
+    assert rows(notebooks.notebook_dependencies(spark, ws, f"{scratch}/raw").select("src", "dst")) == kept | {(a, c)}
+    assert rows(notebooks.reduce_notebook_dependencies(spark, ws, f"{scratch}/both")) == kept
+    assert rows(spark.read.parquet(f"{scratch}/both/original/edges")) == kept | {(a, c)}
+
+
+def test_graph_as_two_tables(spark, scratch):
+    write(spark, scratch, "job_edges", [(1, 2), (2, 3), (2, 3), (3, 3), (4, None)], "src bigint, dst bigint")
+    got = rows(job_graph.export_graph_parquet(spark, scratch, f"{scratch}/graph"))
+    assert rows(spark.read.parquet(f"{scratch}/graph/vertices")) == {(1,), (2,), (3,)}
+    assert rows(spark.read.parquet(f"{scratch}/graph/edges")) == {(1, 2), (2, 3)}
+    assert len(got) == 5
+
+
 def test_task_list_reduction(spark, tmp_path):
     d = str(tmp_path)
     chain = [("a", "b"), ("b", "c"), ("a", "c"), ("a", "a"), ("a", "b"), ("c", None)]
