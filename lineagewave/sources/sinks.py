@@ -6,7 +6,7 @@ executors; a header and a footer row bracket them, and a sort on
 ``(section, hash)`` lays the lines out so that the part files, taken in
 name order, concatenate to one well-formed document. The sort spreads
 vertices and edges evenly over the parts by hash, so no task holds the whole
-graph. Reading back uses Spark's XML source with a fixed string schema, so
+graph. Reading back parses each line as XML with a fixed string schema, so
 ids survive exactly (escaped characters, trailing spaces, non-ASCII text).
 """
 
@@ -101,23 +101,16 @@ def write_gexf(vertices: DataFrame, edges: DataFrame, out_dir: str) -> str:
 
 
 def read_gexf(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a written GEXF document back into ``(kind, src, dst)`` rows."""
+    """Parse a document of :func:`write_gexf` back into ``(kind, src, dst)`` rows.
+
+    A part of the document is no XML document of its own, but every element is,
+    and stands on a line of its own. So lines are parsed, in any number of tasks.
+    """
     opts = {"ignoreSurroundingSpaces": "false", "attributePrefix": "_", "mode": "FAILFAST"}
-    nodes = (
-        spark.read.format("xml")
-        .options(rowTag="node", **opts)
-        .schema("_id string, _label string")
-        .load(path)
-        .select(F.lit("node").alias("kind"), F.col("_id").alias("src"), F.lit(None).cast("string").alias("dst"))
-    )
-    edges = (
-        spark.read.format("xml")
-        .options(rowTag="edge", **opts)
-        .schema("_id string, _source string, _target string")
-        .load(path)
-        .select(F.lit("edge").alias("kind"), F.col("_source").alias("src"), F.col("_target").alias("dst"))
-    )
-    return nodes.unionByName(edges)
+    line, kind = F.ltrim("value"), F.col("kind")
+    elements = spark.read.text(path).withColumn("kind", F.when(line.startswith("<node "), "node").when(line.startswith("<edge "), "edge"))
+    parsed = elements.where(kind.isNotNull()).select(kind, F.from_xml("value", "_id string, _source string, _target string", opts).alias("e"))
+    return parsed.select(kind, F.when(kind == "node", F.col("e._id")).otherwise(F.col("e._source")).alias("src"), F.col("e._target").alias("dst"))
 
 
 def write_graph_parquet(vertices: DataFrame, edges: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -47,6 +47,20 @@ def test_gexf_round_trip_keeps_odd_ids(spark, scratch):
     assert {(r["src"], r["dst"]) for r in back if r["kind"] == "edge"} == set(pairs)
 
 
+def test_gexf_of_many_parts_is_read_back(spark, scratch):
+    pairs = [(f"task {i}", f"task\n{i + 1} ") for i in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        e = spark.createDataFrame(pairs, "src string, dst string")
+        sinks.write_gexf(graph.graph_vertices(e), e, f"{scratch}/g")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([p for p in os.listdir(f"{scratch}/g") if p.startswith("part-")]) > 1
+    back = [tuple(r) for r in sinks.read_gexf(spark, f"{scratch}/g").collect()]
+    expected = [("edge", *p) for p in pairs] + [("node", x, None) for x in {x for p in pairs for x in p}]
+    assert sorted(back, key=repr) == sorted(expected, key=repr)
+
+
 def test_catalog_tables_on_test_tables(spark, tables_root):
     d = os.path.join(tables_root, "sf0.001")
     names = nbjobs.catalog_tables(spark, d)
