@@ -216,3 +216,14 @@ def test_degrees_and_triplets(spark, tmp_path):
     assert rows(task_graph.connection_counts(spark, d).select("id", "connections")) == {("a", 2), ("b", 0), ("c", 0)}
     triplets = task_graph.edge_triplets(spark, d).select("src", "dst", "src_x", "src_y", "dst_x", "dst_y")
     assert rows(triplets) == {("a", "b", 0.5, None, 1.0, -1.0), ("a", "c", 0.5, None, None, None)}
+
+
+def test_reduced_graph_document_of_many_parts(spark, ws):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {tuple(r) for r in notebooks.reduced_graph_gexf(spark, ws).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    kept = {("edge", r.src, r.dst) for r in notebooks.reduce_notebook_dependencies(spark, ws).collect()}
+    assert len(kept) > 1 and {r for r in got if r[0] == "edge"} == kept
+    assert {src for kind, src, _ in got if kind == "node"} == {x for _, *ends in kept for x in ends}
