@@ -32,8 +32,6 @@ CODES = 64
 UNDETERMINED = "und"
 #: Below this cosine a text is no closer to a language than random vectors are to each other.
 MIN_SCORE = 0.05
-#: Labelled texts of each language, about, from which the least scores are learnt.
-SCORED_TEXTS = 1_000
 #: Some labels are wrong, so the least score goes by the cosine that all but this share of the texts reach.
 MISLABELLED = 0.05
 #: A text needs this share of that cosine, so that passages in other languages, code or keys may be part of it.
@@ -130,37 +128,38 @@ def learn(
 
     The ``k``-th least score is for texts with ``2**k`` distinct trigrams and
     more. It is 0 for texts so short that those in the language score no
-    better than chance. A language with a single text has no least scores.
+    better than chance. All texts count, and copies of one count once. A
+    language with a single text has no least scores.
     """
     bundles = _bundles(labelled, text_col, lang_col)
     if not bundles:
         return {}, {}
-    rows = labelled.where(labelled[lang_col].isNotNull()).select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    parts = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, -(-n // SCORED_TEXTS))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), parts[F.col("lang")]) == 0).distinct()
+
+    def reached(text: str | None, bundle: np.ndarray) -> list[float]:
+        """The scores of a text's beginnings, each with twice the distinct trigrams of the one before."""
+        grams = trigrams(text)
+        firsts = np.sort(np.unique(grams, return_index=True)[1])
+        pieces, so_far, start = [], np.zeros(DIMENSIONS), 0
+        for end in [*(firsts[2**k - 1] + 1 for k in range(len(firsts).bit_length())), len(grams)]:
+            so_far = so_far + profile(*np.unique(grams[start:end], return_counts=True))
+            pieces.append(so_far)
+            start = end
+        others = bundle - so_far / max(1, len(grams))
+        size = np.linalg.norm(others)
+        if size < 1e-6 * np.linalg.norm(bundle):
+            return []
+        return [float(others @ piece / max(size * np.linalg.norm(piece), 1e-12)) for piece in pieces[:-1]]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = []
-            for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                grams = trigrams(text)
-                if not len(grams):
-                    continue
-                others = bundles[lang] - profile(*np.unique(grams, return_counts=True)) / len(grams)
-                size = np.linalg.norm(others)
-                if size < 1e-6 * np.linalg.norm(bundles[lang]):
-                    continue
-                firsts = np.sort(np.unique(grams, return_index=True)[1])
-                for k in range(len(firsts).bit_length()):
-                    piece = profile(*np.unique(grams[: firsts[2**k - 1] + 1], return_counts=True))
-                    found.append((lang, k, float(others @ piece / max(size * np.linalg.norm(piece), 1e-12))))
-            columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.int64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "k", "score"])
-
-    reached = map_arrow(chosen, run, "lang string, k bigint, score double").groupBy("lang", "k")
+            scores = [reached(text, bundles[lang]) if lang in bundles else [] for lang, text in zip(*(c.to_pylist() for c in part.columns[:2]))]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(scores, pa.list_(pa.float64()))], ["lang", "copy", "scores"])
+
+    rows = labelled.where(labelled[lang_col].isNotNull()).select(F.col(lang_col).cast("string").alias("lang"), text_col, F.xxhash64(text_col).alias("copy"))
+    texts = map_arrow(rows, run, "lang string, copy bigint, scores array<double>").groupBy("lang", "copy").agg(F.first("scores").alias("scores"))
+    by_length = texts.select("lang", F.posexplode("scores").alias("k", "score")).groupBy("lang", "k")
     least: dict[str, list[float]] = defaultdict(list)
-    for row in reached.agg(F.percentile_approx("score", MISLABELLED).alias("score")).orderBy("lang", "k").collect():
+    for row in by_length.agg(F.percentile_approx("score", MISLABELLED).alias("score")).orderBy("lang", "k").collect():
         needed = NEEDED * row.score
         least[row.lang].append(needed if needed >= MIN_SCORE else 0.0)
     return _units(bundles), dict(least)

@@ -134,6 +134,24 @@ def test_texts_in_unlabelled_languages_go(spark):
     assert sorted(x.doc_id for x in kept.collect()) == [*range(len(good))]
 
 
+def test_least_scores_come_from_all_texts(spark):
+    r = random.Random(3)
+    texts = ["".join(r.choices("abcd", k=14)) for _ in range(2500)]
+    rows = [(i, "aa", text) for i, text in enumerate(texts)]
+    _, least = language.learn(spark.createDataFrame(rows, "doc_id bigint, lang string, text string"))
+    grams = [language.trigrams(text) for text in texts]
+    own = [language.profile(*np.unique(g, return_counts=True)) / len(g) for g in grams]
+    total = sum(own)
+    scores = []
+    for g, profile in {text: pair for text, pair in zip(texts, zip(grams, own))}.values():
+        firsts = np.sort(np.unique(g, return_index=True)[1])
+        if len(firsts) >= 8:
+            piece, others = language.profile(*np.unique(g[: firsts[7] + 1], return_counts=True)), total - profile
+            scores.append(others @ piece / np.linalg.norm(others) / np.linalg.norm(piece))
+    place = int(np.ceil(language.MISLABELLED * len(scores))) - 1
+    assert least["aa"][3] > 0 and least["aa"][3] == pytest.approx(language.NEEDED * np.sort(scores)[place], rel=1e-6)
+
+
 def test_lines_are_judged_alone():
     good = prose(6, 30) + "."
     text = "\n".join([good, "Home | News | Contact", "BUY!! NOW!! CHEAP!!", "a%%% b&&& c###", "All rights reserved.", good])
