@@ -11,7 +11,6 @@ the highest that still recalls the wanted share of these.
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 import string
@@ -38,8 +37,11 @@ KINDS = ("assign", "access", "hex", "model")
 #: A run of characters that keys are written with; a candidate has letters and digits.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{12,}={0,2}")
 BEFORE, VALUE, AFTER = 16, 40, 8
-#: The network learns from at most so many secrets and as many other candidates.
-MAX_EXAMPLES = 4_000
+#: Examples, about, from which one task learns between two rounds; all examples are dealt out to tasks.
+PART_EXAMPLES = 20_000
+ROUNDS, EPOCHS = 5, 4
+#: Sums are counted in steps of this size to set the threshold.
+SUM_STEP = 1 / 64
 #: Generated examples of each kind that are added to those of the table.
 GENERATED = 1500
 MIN_RECALL = 0.99
@@ -116,52 +118,106 @@ class Network:
     def chances(self, classes: np.ndarray) -> np.ndarray:
         return _logistic(self.slope * self.sums(classes) + self.shift)
 
+    def numbers(self) -> np.ndarray:
+        return np.concatenate([self.filters.ravel(), self.offsets, self.weights, [self.bias]])
+
+    @classmethod
+    def of(cls, numbers: np.ndarray) -> Network:
+        filters, offsets, weights, bias = np.split(numbers, np.cumsum([REACH * CLASSES * FILTERS, FILTERS, FILTERS]))
+        return cls(filters.reshape(REACH, CLASSES, FILTERS), offsets, weights, float(bias[0]))
+
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_network(texts: list[str], is_secret: np.ndarray, epochs: int = 20, batch: int = 64, rate: float = 0.01) -> Network:
-    """Train, calibrate and set the threshold; every fifth example is held back for the last two."""
-    rng = np.random.default_rng(SEED)
-    classes = _classes(texts)
-    swapped = np.flatnonzero(rng.random(len(texts)) < 0.5)
-    others = classes[rng.choice(np.flatnonzero(is_secret == 0), len(swapped))]
-    classes[swapped, :BEFORE] = others[:, :BEFORE]
-    classes[swapped, -AFTER:] = others[:, -AFTER:]
-    held = np.arange(len(texts)) % 5 == 4
-    learn = np.flatnonzero(~held)
-    net = Network(rng.normal(0, 0.1, (REACH, CLASSES, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS))
-    size = [np.zeros_like(x) for x in (net.filters, net.offsets, net.weights)]
-    for _ in range(epochs):
-        rng.shuffle(learn)
-        for lo in range(0, len(learn), batch):
-            own = learn[lo : lo + batch]
+def train(net: Network, size: np.ndarray, classes: np.ndarray, is_secret: np.ndarray, seed: int, batch: int = 64, rate: float = 0.05) -> None:
+    """Improve a network by ``EPOCHS`` passes over some examples; ``size`` sums the squares of all steps so far."""
+    rng = np.random.default_rng(seed)
+    order = np.arange(len(classes))
+    seen = Network.of(size)
+    columns = np.arange(FILTERS)
+    for _ in range(EPOCHS):
+        rng.shuffle(order)
+        for lo in range(0, len(order), batch):
+            own = order[lo : lo + batch]
             high, at = net.responses(classes[own])
             error = (_logistic(high @ net.weights + net.bias) - is_secret[own]) / len(own)
             back = error[:, None] * net.weights * (high > 0)
             steps = [np.zeros_like(net.filters), back.sum(axis=0), high.T @ error]
-            columns = np.broadcast_to(np.arange(FILTERS), at.shape)
             for k in range(REACH):
-                np.add.at(steps[0][k], (np.take_along_axis(classes[own], at + k, axis=1), columns), back)
-            for value, step, seen in zip((net.filters, net.offsets, net.weights), steps, size):
-                seen += step * step
-                value -= rate * 5 * step / (np.sqrt(seen) + 1e-6)
-            net.bias -= rate * 5 * float(error.sum())
-    calibrate(net, classes[held], is_secret[held])
+                np.add.at(steps[0][k], (np.take_along_axis(classes[own], at + k, axis=1), np.broadcast_to(columns, at.shape)), back)
+            for value, step, squares in zip((net.filters, net.offsets, net.weights), steps, (seen.filters, seen.offsets, seen.weights)):
+                squares += step * step
+                value -= rate * step / (np.sqrt(squares) + 1e-6)
+            net.bias -= rate * float(error.sum())
+    size[:] = seen.numbers()
+
+
+def fit_network(examples: DataFrame) -> Network:
+    """Train, calibrate and set the threshold on all ``examples`` (``seen, secret``).
+
+    Examples are dealt out to parts by hash. In every round each part improves
+    the same network with its own examples, and the next round starts from the
+    mean. Every fifth example is held back for calibration and threshold.
+    Half of all examples get the surroundings of a harmless one.
+    """
+    parts = max(1, round(examples.count() / PART_EXAMPLES))
+    order = F.xxhash64("seen")
+    dealt = examples.withColumns({"part": F.pmod(order, F.lit(parts)), "held": F.pmod(F.xxhash64(F.lit("held"), "seen"), F.lit(5)) == 4})
+    dealt = cut(dealt)
+    rng = np.random.default_rng(SEED)
+    net = Network(rng.normal(0, 0.1, (REACH, CLASSES, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS))
+    state = np.concatenate([net.numbers(), np.zeros(len(net.numbers()))])
+
+    def improve(table: pa.Table) -> pa.Table:
+        classes, is_secret = mixed_examples(table)
+        net, size = Network.of(state[: len(state) // 2].copy()), state[len(state) // 2 :].copy()
+        train(net, size, classes, is_secret, SEED + turn)
+        values = len(classes) * np.concatenate([net.numbers(), size])
+        return pa.table({"place": np.arange(len(values)), "value": values, "n": np.full(len(values), len(classes))})
+
+    for turn in range(ROUNDS):
+        improved = dealt.where("not held").groupBy("part").applyInArrow(improve, "place bigint, value double, n bigint")
+        for row in improved.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("mean")).collect():
+            state[row.place] = row.mean
+    net = Network.of(state[: len(state) // 2])
+
+    def sums(table: pa.Table) -> pa.Table:
+        classes, is_secret = mixed_examples(table)
+        return pa.table({"step": np.floor(net.sums(classes) / SUM_STEP).astype(np.int64), "secret": is_secret})
+
+    counts = dealt.where("held").groupBy("part").applyInArrow(sums, "step bigint, secret double").groupBy("step", "secret").count()
+    found = np.array([tuple(row) for row in counts.orderBy("step", "secret").collect()], np.float64).reshape(-1, 3)
+    calibrate(net, found[:, 0] * SUM_STEP, found[:, 1], found[:, 2])
     return net
 
 
-def calibrate(net: Network, classes: np.ndarray, is_secret: np.ndarray) -> None:
-    """Fit slope and shift of the chances, then the highest threshold with the wanted recall."""
-    sums = net.sums(classes)
+def mixed_examples(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Examples as character classes, half of them put between what stands around harmless ones, and which are secret."""
+    table = table.sort_by("seen")
+    classes, is_secret = _classes(table["seen"].to_pylist()), np.array(table["secret"].to_pylist(), np.float64)
+    rng = np.random.default_rng(SEED)
+    swapped, harmless = np.flatnonzero(rng.random(len(classes)) < 0.5), np.flatnonzero(is_secret == 0)
+    if len(harmless):
+        others = classes[rng.choice(harmless, len(swapped))]
+        classes[swapped, :BEFORE] = others[:, :BEFORE]
+        classes[swapped, -AFTER:] = others[:, -AFTER:]
+    return classes, is_secret
+
+
+def calibrate(net: Network, sums: np.ndarray, is_secret: np.ndarray, counts: np.ndarray) -> None:
+    """Fit slope and shift of the chances to counted sums, then the highest threshold with the wanted recall."""
+    shares = counts / max(1, counts.sum())
     for _ in range(500):
-        error = _logistic(net.slope * sums + net.shift) - is_secret
-        net.slope -= 0.1 * float((error * sums).mean())
-        net.shift -= 0.1 * float(error.mean())
-    secret = np.sort(net.chances(classes)[is_secret > 0])
+        error = shares * (_logistic(net.slope * sums + net.shift) - is_secret)
+        net.slope -= 0.1 * float(error @ sums)
+        net.shift -= 0.1 * float(error.sum())
+    secret = np.flatnonzero(is_secret > 0)
     if len(secret):
-        net.threshold = float(secret[int((1 - MIN_RECALL) * len(secret))])
+        missed = np.cumsum(counts[secret]) - counts[secret]
+        least = secret[np.flatnonzero(missed <= (1 - MIN_RECALL) * counts[secret].sum())[-1]]
+        net.threshold = float(_logistic(net.slope * sums[least] + net.shift))
 
 
 def generated_examples(count: int = GENERATED) -> list[tuple[str, bool]]:
@@ -209,8 +265,7 @@ def generated_examples(count: int = GENERATED) -> list[tuple[str, bool]]:
 def learn_secrets(docs: DataFrame, text_col: str = "text") -> Network:
     """Train a network on the candidates of all texts, labelled by the rules, and on generated ones.
 
-    At most ``MAX_EXAMPLES`` distinct ones of each kind, chosen by hash, reach
-    the driver. A long candidate counts with all its pieces.
+    Every distinct candidate counts, a long one with all its pieces.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,12 +280,9 @@ def learn_secrets(docs: DataFrame, text_col: str = "text") -> Network:
                     secret += [any(a < end and start < b for _, a, b in spans)] * len(pieces)
             yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), pa.array(secret, pa.bool_())], ["seen", "secret"])
 
-    found = cut(map_arrow(docs.select(text_col), run, "seen string, secret boolean").distinct())
-    order = F.xxhash64("seen")
-    chosen = [found.where(f"secret = {kind}").orderBy(order).limit(MAX_EXAMPLES).collect() for kind in ("true", "false")]
-    examples = [(r.seen, r.secret) for r in chosen[0] + chosen[1]] + generated_examples()
-    examples.sort(key=lambda example: hashlib.md5(example[0].encode()).digest())
-    return fit_network([seen for seen, _ in examples], np.array([secret for _, secret in examples], np.float64))
+    found = map_arrow(docs.select(text_col), run, "seen string, secret boolean")
+    generated = docs.sparkSession.createDataFrame(generated_examples(), "seen string, secret boolean")
+    return fit_network(cut(found.distinct().unionByName(generated)))
 
 
 def scan(text: str | None, net: Network | None) -> tuple[list[Span], list[Span]]:

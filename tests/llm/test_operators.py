@@ -191,6 +191,20 @@ def test_secrets_by_rule_and_by_network(spark):
     assert {len(r.spans) for r in secret_scan.find_secrets(docs_of(spark, ODD), net).where("doc_id <= 4").collect()} == {0}
 
 
+def test_network_learns_from_every_candidate(spark, monkeypatch):
+    # Values made up for the test. Each part learns alone between the rounds, and none is left out.
+    rows = [(i, f"{prose(i, 4)} password={i:08x}{i * 7919:010x} {prose(i + 9, 3)} page{i}.example.com") for i in range(400)]
+    learnt = []
+    fit = secret_scan.fit_network
+    monkeypatch.setattr(secret_scan, "fit_network", lambda examples: learnt.append(examples.count()) or fit(examples))
+    monkeypatch.setattr(secret_scan, "PART_EXAMPLES", 500)
+    net = secret_scan.learn_secrets(docs_of(spark, rows))
+    pieces = {view for _, text in rows for span in secret_scan.candidates(text) for view in secret_scan.views(text, *span)}
+    assert learnt == [len(pieces) + 2 * secret_scan.GENERATED]
+    assert len(secret_scan.scan("the key 9f86d081884c7d659a2feaa0c55ad015 is new", None)[1]) == 1
+    assert sum(len(secret_scan.scan(f"{prose(i, 5)} Zk{i:03}q8RtYw3LmN5vXc7Jb2Hd {prose(i, 3)}", net)[1]) for i in range(50)) >= 40
+
+
 def test_questions_are_found_with_other_values(spark):
     ask = "A train with {0} wagons leaves {1} at noon and after {0} stops it reaches the coast, how many wagons does the train have left then?"
     bench = spark.createDataFrame([(1, ask.format(12, "Rome")), (2, None), (3, "too short")], "item_id bigint, text string")
