@@ -235,3 +235,15 @@ def test_repair_refuses_a_cycle_and_keeps_an_unchanged_graph(spark):
     assert sorted(map(tuple, reach.repair_reduction(before, before, kept).collect())) == [(1, 2), (2, 3)]
     with pytest.raises(reach.CyclicGraphError):
         reach.repair_reduction(before, edges_df(spark, [(1, 2), (2, 3), (3, 1)]), kept)
+
+
+def test_components_use_more_partitions_for_more_links(spark, monkeypatch):
+    used = []
+    store = reach.store_observed
+    monkeypatch.setattr(reach, "store_observed", lambda *a, **k: used.append(spark.conf.get("spark.sql.shuffle.partitions")) or store(*a, **k))
+    monkeypatch.setattr("lineagewave.session.SHUFFLED_ROWS", 4)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    pairs = [(i, i + 2) for i in range(30)]
+    got = {r.id: r.component for r in reach.weak_components(edges_df(spark, pairs)).collect()}
+    assert got == {i: i % 2 for i in range(32)}
+    assert set(used) == {"15"} and spark.conf.get("spark.sql.shuffle.partitions") == before
