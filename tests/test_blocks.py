@@ -54,5 +54,9 @@ def rows(df):
     return set(found)
 
 
+def test_transitive_closure(spark, folder):
+    assert rows(job_graph.transitive_closure(spark, folder)) == REACHED
+
+
 def test_descendant_counts(spark, folder):
     assert rows(job_graph.descendant_counts(spark, folder)) == {(v, sum(s == v for s, _ in REACHED), sum(d == v for _, d in REACHED)) for v in IDS}
