@@ -62,5 +62,9 @@ def test_transitive_reduction(spark, folder):
     assert rows(job_graph.transitive_reduction(spark, folder)) == set(PAIRS) - IMPLIED
 
 
+def test_redundant_edges(spark, folder):
+    assert IMPLIED and rows(job_graph.redundant_edges(spark, folder)) == IMPLIED
+
+
 def test_descendant_counts(spark, folder):
     assert rows(job_graph.descendant_counts(spark, folder)) == {(v, sum(s == v for s, _ in REACHED), sum(d == v for _, d in REACHED)) for v in IDS}
