@@ -66,5 +66,11 @@ def test_redundant_edges(spark, folder):
     assert IMPLIED and rows(job_graph.redundant_edges(spark, folder)) == IMPLIED
 
 
+def test_node_degrees(spark, folder):
+    kept = set(PAIRS) - IMPLIED
+    degrees = {v: (sum(d == v for _, d in kept), sum(s == v for s, _ in kept)) for v in IDS}
+    assert rows(job_graph.node_degrees(spark, folder)) == {(v, i, o, i + o) for v, (i, o) in degrees.items()}
+
+
 def test_descendant_counts(spark, folder):
     assert rows(job_graph.descendant_counts(spark, folder)) == {(v, sum(s == v for s, _ in REACHED), sum(d == v for _, d in REACHED)) for v in IDS}
