@@ -54,6 +54,10 @@ def rows(df):
     return set(found)
 
 
+def test_execution_levels(spark, folder):
+    assert rows(job_graph.execution_levels(spark, folder)) == {(v, longest(v)) for v in IDS}
+
+
 def test_transitive_closure(spark, folder):
     assert rows(job_graph.transitive_closure(spark, folder)) == REACHED
 
