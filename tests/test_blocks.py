@@ -58,6 +58,11 @@ def test_execution_levels(spark, folder):
     assert rows(job_graph.execution_levels(spark, folder)) == {(v, longest(v)) for v in IDS}
 
 
+def test_level_widths(spark, folder):
+    levels = [longest(v) for v in IDS]
+    assert rows(job_graph.level_widths(spark, folder)) == {(n, levels.count(n)) for n in levels}
+
+
 def test_transitive_closure(spark, folder):
     assert rows(job_graph.transitive_closure(spark, folder)) == REACHED
 
