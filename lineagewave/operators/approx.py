@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineagewave.operators.blocks import Block, search_blocks, split_blocks
 from lineagewave.operators.graph import graph_vertices
 from lineagewave.operators.reach import cycle_nodes, peel_levels
 from lineagewave.session import cut, cut_observed
@@ -30,6 +31,21 @@ DISTINCT_SKETCH_LG_K = 16
 def approx_descendant_counts(edges: DataFrame, lg_k: int = DESCENDANT_SKETCH_LG_K) -> DataFrame:
     """Estimated number of distinct descendants of every vertex: ``(id, estimate)``.
 
+    Small blocks of the graph (see :mod:`lineagewave.operators.blocks`) are counted
+    within their task, which stores no pairs and makes no error. Sketches are built
+    for large blocks only. What a root reaches in several blocks adds up.
+    """
+    small, large = split_blocks(edges)
+    counts = search_blocks(small, Block.counts, "id ID, descendants bigint, ancestors bigint")
+    counts = counts.select("id", F.col("descendants").cast("double").alias("estimate"))
+    if large is not None:
+        counts = counts.unionByName(sketched_descendant_counts(large, lg_k))
+    return counts.groupBy("id").agg(F.sum("estimate").alias("estimate"))
+
+
+def sketched_descendant_counts(edges: DataFrame, lg_k: int = DESCENDANT_SKETCH_LG_K) -> DataFrame:
+    """As :func:`approx_descendant_counts`, by sketches of the descendants of every vertex.
+
     Vertices are processed by height (longest path to a sink): a vertex of
     height ``h`` only has successors of smaller height, whose sketches are
     final. Its sketch is the union of its successors' sketches and of the

@@ -83,3 +83,8 @@ def test_node_degrees(spark, folder):
 
 def test_descendant_counts(spark, folder):
     assert rows(job_graph.descendant_counts(spark, folder)) == {(v, sum(s == v for s, _ in REACHED), sum(d == v for _, d in REACHED)) for v in IDS}
+
+
+def test_approx_descendant_counts(spark, folder):
+    got = dict(rows(job_graph.approx_descendant_counts(spark, folder)))
+    assert got.keys() == IDS and all(abs(n - sum(s == v for s, _ in REACHED)) <= 1 for v, n in got.items())
