@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineagewave.operators.graph import ranked
 from lineagewave.operators.reach import spread_least
 from lineagewave.session import cut, map_arrow
 
@@ -81,24 +82,25 @@ def early_reads(edges: DataFrame, runs: DataFrame, builders: DataFrame) -> DataF
 
 
 def builds_read(edges: DataFrame, builds: DataFrame) -> DataFrame:
-    """Which builds each build read: ``(src, dst)``, both run ids.
+    """Which builds each build read: ``(src, dst)``, both numbers of builds.
 
-    ``builds`` is ``(run_id, id, started_at, finished_at)``. A build of ``dst``
-    reads the last build of ``src`` finished when it starts. Builds and readers
-    of a table meet day by day in order of time. Every day begins with the last
-    build of the days before it, so no task has to sort a table's whole past.
+    ``builds`` is ``(build, run_id, id, started_at, finished_at)``. A build of
+    ``dst`` reads the last build of ``src`` finished when it starts, of several the
+    one with the greatest run id. Builds and readers of a table meet day by day in
+    order of time. Every day begins with the last build of the days before it, so
+    no task has to sort a table's whole past.
     """
     none = F.lit(None).cast("bigint")
-    done = builds.select(F.col("id").alias("table"), F.col("finished_at").alias("at"), F.col("run_id").alias("build"), none.alias("reader"))
-    starts = builds.select(F.col("id").alias("dst"), F.col("started_at").alias("at"), none.alias("build"), F.col("run_id").alias("reader"))
-    asked = edges.join(starts, "dst").select(F.col("src").alias("table"), "at", "build", "reader")
+    done = builds.select(F.col("id").alias("table"), F.col("finished_at").alias("at"), "run_id", "build", none.alias("reader"))
+    starts = builds.select(F.col("id").alias("dst"), F.col("started_at").alias("at"), F.col("build").alias("reader"))
+    asked = edges.join(starts, "dst").select(F.col("src").alias("table"), "at", none.alias("run_id"), none.alias("build"), "reader")
     events = cut(done.unionByName(asked).withColumn("day", F.floor(F.unix_micros("at") / DAY_MICROS)))
-    finished = F.when(F.col("build").isNotNull(), F.struct("at", "build"))
+    finished = F.when(F.col("build").isNotNull(), F.struct("at", "run_id", "build"))
     days = events.groupBy("table", "day").agg(F.max(finished).alias("last"))
     before = Window.partitionBy("table").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select("table", "day", F.last("last", ignorenulls=True).over(before).alias("last")).where("last is not null")
-    carried = carried.select("table", "last.at", "last.build", none.alias("reader"), "day")
-    so_far = Window.partitionBy("table", "day").orderBy("at", F.col("reader").isNotNull(), "build")
+    carried = carried.select("table", "last.at", "last.run_id", "last.build", none.alias("reader"), "day")
+    so_far = Window.partitionBy("table", "day").orderBy("at", F.col("reader").isNotNull(), "run_id")
     read = F.last("build", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return events.unionByName(carried).select(read.alias("src"), F.col("reader").alias("dst")).dropna()
 
@@ -110,17 +112,24 @@ def table_freshness(edges: DataFrame, runs: DataFrame, builders: DataFrame) -> D
     these read. ``data_as_of`` is the earliest start among all of them, and
     ``oldest_table`` the table that was built then. A build only reads builds that
     were finished before it, so cycles between tables do no harm.
+
+    Tables are numbered by name, and builds by start and table. The oldest build is
+    then the one with the least number, and only numbers are moved along the reads.
     """
-    good = runs.where("status = 'succeeded' and finished_at > started_at").distinct()
-    tables = builders.where("target is not null").distinct().withColumnRenamed("target", "id")
-    builds = cut(good.join(tables, "path").select("run_id", "id", "started_at", "finished_at"))
-    own = F.struct("started_at", F.col("id").alias("table"), F.col("run_id").alias("build"))
-    links = cut(builds_read(edges, builds))
-    oldest = spread_least(links, builds.select(own.alias("label"), F.col("run_id").alias("id")), lambda label: label["build"])
-    last = builds.groupBy("id").agg(F.max(F.struct("finished_at", "run_id")).alias("last"))
-    return last.select("id", "last.run_id", F.col("last.finished_at").alias("built_at")).join(
-        oldest.select(F.col("id").alias("run_id"), F.col("label.started_at").alias("data_as_of"), F.col("label.table").alias("oldest_table")), "run_id"
-    ).select("id", "run_id", "built_at", "data_as_of", "oldest_table")
+    tables = builders.where("target is not null").distinct()
+    names = cut(ranked(tables.select("target").distinct(), ["target"], "id"))
+    good = runs.where("status = 'succeeded' and finished_at > started_at").join(tables.join(names, "target").select("path", "id"), "path")
+    good = good.select("run_id", "id", "started_at", "finished_at").distinct()
+    builds = cut(ranked(good, ["started_at", "id", "run_id"], "build"))
+    for end in ("src", "dst"):
+        edges = edges.join(names.withColumnsRenamed({"target": end, "id": f"{end}_id"}), end)
+    links = cut(builds_read(edges.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")), builds))
+    oldest = spread_least(links, builds.select(F.col("build").alias("id"), F.col("build").alias("label")))
+    last = builds.groupBy("id").agg(F.max(F.struct("finished_at", "run_id", "build")).alias("last"))
+    last = last.select("id", "last.*").join(oldest.select(F.col("id").alias("build"), "label"), "build")
+    first = builds.select(F.col("build").alias("label"), F.col("started_at").alias("data_as_of"), F.col("id").alias("oldest"))
+    named = last.join(first, "label").join(names, "id").join(names.select(F.col("id").alias("oldest"), F.col("target").alias("oldest_table")), "oldest")
+    return named.select(F.col("target").alias("id"), "run_id", F.col("finished_at").alias("built_at"), "data_as_of", "oldest_table")
 
 
 def build_triggers(finishes: DataFrame) -> DataFrame:

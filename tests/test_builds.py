@@ -3,6 +3,8 @@
 import random
 from datetime import UTC, datetime, timedelta
 
+from lineagewave.operators import runs
+from lineagewave.operators.reach import spread_least
 from lineagewave.operators.runs import table_freshness
 from lineagewave.streaming.jobs import stream_build_triggers
 
@@ -62,6 +64,13 @@ def test_freshness(spark):
     assert table_freshness(*frames(spark, [])).count() == 0
 
 
+def test_freshness_moves_only_numbers_along_the_reads(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr(runs, "spread_least", lambda links, labels, *how: moved.extend([links, labels]) or spread_least(links, labels, *how))
+    assert table_freshness(*frames(spark, run_log(3))).count() == 5
+    assert {kind for df in moved for _, kind in df.dtypes} == {"bigint"}
+
+
 def triggers_model(log):
     target, out = dict(BUILDERS), set()
     done = {(target[r[1]], r[3]) for r in log if r[4] == "succeeded" and r[3] and target.get(r[1])}
