@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineagewave.operators import approx, graph, reach
-from lineagewave.session import cut
+from lineagewave.session import store_observed
 from lineagewave.sources.tables import load
 from lineagewave.sources import sinks
 
 
 def job_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The simple job graph, checkpointed once so every later round reuses it."""
-    return cut(graph.simple_edges(load(spark, tables_dir, "job_edges")))
+    """The simple job graph, stored once so every later round reuses it."""
+    return store_observed(graph.simple_edges(load(spark, tables_dir, "job_edges")), "job-graph", rows=F.count(F.lit(1)))[0]
 
 
 def transitive_closure(spark: SparkSession, tables_dir: str) -> DataFrame:

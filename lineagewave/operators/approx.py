@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineagewave.operators.blocks import Block, search_blocks, split_blocks
+from lineagewave.operators.blocks import Blocks, search_blocks, split_blocks
 from lineagewave.operators.graph import graph_vertices
 from lineagewave.operators.reach import cycle_nodes, peel_levels
 from lineagewave.session import cut, cut_observed
@@ -36,7 +36,7 @@ def approx_descendant_counts(edges: DataFrame, lg_k: int = DESCENDANT_SKETCH_LG_
     for large blocks only. What a root reaches in several blocks adds up.
     """
     small, large = split_blocks(edges)
-    counts = search_blocks(small, Block.counts, "id ID, descendants bigint, ancestors bigint")
+    counts = search_blocks(small, Blocks.counts, "id ID, descendants bigint, ancestors bigint")
     counts = counts.select("id", F.col("descendants").cast("double").alias("estimate"))
     if large is not None:
         counts = counts.unionByName(sketched_descendant_counts(large, lg_k))

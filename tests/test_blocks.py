@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from lineagewave.jobs import job_graph
@@ -88,3 +89,36 @@ def test_descendant_counts(spark, folder):
 def test_approx_descendant_counts(spark, folder):
     got = dict(rows(job_graph.approx_descendant_counts(spark, folder)))
     assert got.keys() == IDS and all(abs(n - sum(s == v for s, _ in REACHED)) <= 1 for v, n in got.items())
+
+
+def searched(pairs, search, block=lambda s, d: 0):
+    """Rows that a search finds in blocks given as plain tables, without Spark."""
+    found = [r for group in grouped(pairs, block) for columns in search(group) for r in zip(*(c.to_pylist() for c in columns))]
+    assert len(found) == len(set(found))
+    return set(found)
+
+
+def grouped(pairs, block):
+    src, dst = zip(*pairs)
+    return blocks.side_by_side(pa.table({"block": list(map(block, src, dst)), "src": src, "dst": dst}))
+
+
+def test_thousands_of_blocks_are_searched_side_by_side():
+    chains = [(10 * w + i, 10 * w + i + 1) for w in range(3_000) for i in range(1 + w % 5)]
+    assert len(list(grouped(chains, lambda s, d: s // 10))) < 10
+    assert searched(chains, blocks.Blocks.pairs, lambda s, d: s // 10) == model(chains)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_blocks_with_cycles(seed):
+    draw = random.Random(seed)
+    pairs = sorted({tuple(draw.sample(range(90), 2)) for _ in range(100)})
+    reached, ids = model(pairs), {v for pair in pairs for v in pair}
+    circling = {s for s, d in reached if s == d}
+    late = circling | {d for s, d in reached if s in circling}
+    assert circling and searched(pairs, blocks.Blocks.pairs) == reached
+    assert {v for v, level in searched(pairs, blocks.Blocks.levels) if level is None} == late
+    implied = {(s, d, None if d in late else any((s, p) in reached for p, q in pairs if q == d)) for s, d in pairs}
+    assert searched(pairs, blocks.Blocks.implied) == implied
+    counts = {(v, sum(s == v != d for s, d in reached), sum(d == v != s for s, d in reached)) for v in ids}
+    assert searched(pairs, blocks.Blocks.counts) == counts
